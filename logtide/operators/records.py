@@ -33,7 +33,9 @@ def cursor_as_of(cursors: DataFrame, reader: str, at) -> DataFrame:
     """Per stream, ``reader``'s saved position as of time ``at``: the row with
     the greatest ``saved_at <= at``; on ties the largest ``last_pos`` (null
     only when every tied row is null)."""
-    rows = cursors.where((F.col("reader") == F.lit(reader)) & (F.col("saved_at") <= F.lit(at)))
+    reader = reader if isinstance(reader, Column) else F.lit(reader)
+    at = at if isinstance(at, Column) else F.lit(at)
+    rows = cursors.where((F.col("reader") == reader) & (F.col("saved_at") <= at))
     latest = rows.groupBy("stream").agg(F.max("saved_at").alias("saved_at"))
     return (
         rows.join(latest, ["stream", "saved_at"])

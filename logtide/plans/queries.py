@@ -36,23 +36,24 @@ def _scratch(spark: SparkSession, tables_dir: str, name: str) -> Namespace:
     return Namespace.open_with_scratch_overlay(spark, tables_dir, name)
 
 
-def default_reader(ns: Namespace) -> str | None:
-    """The first reader name in the cursor table (one scalar)."""
-    row = ns.cursors().agg(F.min("reader")).first()
-    return row[0] if row else None
-
-
-def cursor_times(ns: Namespace, reader: str) -> tuple:
-    """Two save times of ``reader``: a third and two thirds into its span."""
-    row = (
-        ns.cursors()
-        .where(F.col("reader") == reader)
-        .agg(F.min("saved_at").alias("lo"), F.max("saved_at").alias("hi"))
-        .first()
+def default_reader(ns: Namespace) -> F.Column:
+    """The first reader name in the cursor table, as a scalar subquery."""
+    return ns.cursors().agg(F.min("reader")).scalar()
+
+
+def cursor_times(ns: Namespace, reader) -> tuple[F.Column, F.Column]:
+    """Two times within ``reader``'s saves, a third and two thirds into the
+    span from its first to its last save (scalar subqueries, microsecond
+    arithmetic)."""
+    reader = reader if isinstance(reader, F.Column) else F.lit(reader)
+    span = ns.cursors().where(F.col("reader") == reader).agg(
+        F.unix_micros(F.min("saved_at")).alias("lo"), F.unix_micros(F.max("saved_at")).alias("hi")
+    )
+    lo = span.select("lo").scalar()
+    width = span.select(F.col("hi") - F.col("lo")).scalar()
+    return F.timestamp_micros(lo + F.floor(width / 3).cast("bigint")), F.timestamp_micros(
+        lo + F.floor(2 * width / 3).cast("bigint")
     )
-    lo, hi = row["lo"], row["hi"]
-    span = hi - lo
-    return lo + span / 3, lo + 2 * span / 3
 
 
 # --------------------------------------------------------------- scans
@@ -68,7 +69,7 @@ def scan_from_txid(
 
 def scan_ranges(spark: SparkSession, tables_dir: str, reader: str | None = None, start=None, end=None) -> DataFrame:
     ns = _ns(spark, tables_dir)
-    reader = reader or default_reader(ns)
+    reader = reader if reader is not None else default_reader(ns)
     if start is None or end is None:
         start, end = cursor_times(ns, reader)
     return rec.scan_ranges(ns, rec.ranges_between(ns.cursors(), reader, start, end))
