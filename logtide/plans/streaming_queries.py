@@ -82,3 +82,15 @@ def active_users_per_minute_approx(spark: SparkSession, tables_dir: str) -> Data
     ns, out, ckpt = _setup(spark, tables_dir, "active-users")
     sj.active_users_per_minute(ns, out, ckpt, available_now=True)
     return sj.read_active_users(spark, out)
+
+
+def ad_event_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ns, out, ckpt = _setup(spark, tables_dir, "dedup-stream")
+    sj.ad_event_dedup_stream(ns, out, ckpt, available_now=True)
+    return sj.read_dedup_stream(spark, out)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ns, out, ckpt = _setup(spark, tables_dir, "sessions")
+    sj.user_sessions(ns, out, ckpt, available_now=True)
+    return sj.read_user_sessions(spark, out)

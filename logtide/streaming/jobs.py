@@ -21,6 +21,7 @@ from logtide.operators.words import count_words
 from logtide.schema import AD_EVENT_PREFIX
 from logtide.session import path_exists
 from logtide.sources.namespace import Namespace
+from logtide.streaming.stateful import drop_resends, sessionize
 from logtide.streaming.tails import records_stream, saved_start_positions, tail_namespace, tail_stream
 
 DEFAULT_INTERVAL = "2 seconds"
@@ -246,3 +247,71 @@ def read_active_users(spark: SparkSession, out: str) -> DataFrame:
     return _latest_per_key(
         spark, out, "minute timestamp, n_events bigint, users_approx bigint", ["minute"], ["n_events", "users_approx"]
     )
+
+
+def ad_event_dedup_stream(
+    ns: Namespace,
+    out: str,
+    checkpoint: str,
+    window_ms: int = 600_000,
+    interval: str | None = None,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Ad-event records that are not resends, appended to the Parquet table
+    ``out`` (the file sink commits each micro-batch exactly once)."""
+    recs = records_stream(ns, max_files_per_trigger).where(F.col("stream").startswith(AD_EVENT_PREFIX))
+    kept = drop_resends(recs, window_ms)
+    writer = kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer.outputMode("append"), interval, available_now).start(), available_now)
+
+
+def read_dedup_stream(spark: SparkSession, out: str) -> DataFrame:
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "stream string, pos bigint, txid bigint")
+    return spark.read.parquet(out).select("stream", "pos", "txid")
+
+
+def user_sessions(
+    ns: Namespace,
+    out: str,
+    checkpoint: str,
+    gap_ms: int = 1_800_000,
+    copy_horizon: str = "1 hour",
+    interval: str | None = None,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Sessions of every user's valid ad events. Export copies of a record
+    are collapsed within ``copy_horizon`` of write time (bounded state);
+    resent events are separate records and count. Each micro-batch writes
+    the full session list of the users it touched to its own folder."""
+    recs = records_stream(ns, max_files_per_trigger).where(F.col("stream").startswith(AD_EVENT_PREFIX))
+    once = (
+        recs.withColumn("write_time", F.timestamp_millis("txid"))
+        .withWatermark("write_time", copy_horizon)
+        .dropDuplicatesWithinWatermark(["stream", "pos"])
+    )
+    events = ingest(once.drop("write_time")).where(F.col("valid"))
+    sessions = sessionize(events.select("user_id", "event_ms", (F.col("event_type") == "view").alias("is_view")), gap_ms)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.select(
+            "user_id",
+            F.timestamp_millis("start_ms").alias("session_start"),
+            F.timestamp_millis("end_ms").alias("session_end"),
+            "n_events",
+            "views",
+        ).write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+
+    writer = sessions.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, interval, available_now).start(), available_now)
+
+
+def read_user_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The newest session list of every user."""
+    rows = _read_batches(
+        spark, out, "user_id string, session_start timestamp, session_end timestamp, n_events bigint, views bigint"
+    )
+    newest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["user_id", "batch_id"]).drop("batch_id")
