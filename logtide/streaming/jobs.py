@@ -60,12 +60,21 @@ def tail_to_table(
     interval: str | None = None,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    run_no: int | None = None,
 ) -> StreamingQuery:
     """Follow one stream into a per-batch table: each micro-batch's records
-    land in ``out/batch_id=<n>`` (overwritten if the batch is replayed)."""
+    land in ``out/batch_id=<n>`` (overwritten if the batch is replayed).
+
+    Calling again with the same ``checkpoint`` resumes after the last
+    committed micro-batch. ``run_no``, when given, is stored with every row
+    a run delivers, so deliveries can be traced to the run (start or
+    restart) that made them."""
+    cols = [F.col("pos"), F.col("txid"), F.col("payload")]
+    if run_no is not None:
+        cols.append(F.lit(run_no).cast("int").alias("run_no"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("pos", "txid", "payload").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        batch.select(*cols).write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     src = tail_stream(ns, stream, from_txid, max_files_per_trigger)
     writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -76,6 +85,11 @@ def read_tail_table(spark: SparkSession, out: str) -> DataFrame:
     return _read_batches(spark, out, "pos bigint, txid bigint, payload binary")
 
 
+def read_tail_runs(spark: SparkSession, out: str) -> DataFrame:
+    """A tail table written with ``run_no``: one row per delivered record."""
+    return _read_batches(spark, out, "pos bigint, txid bigint, payload binary, run_no int")
+
+
 def namespace_to_table(
     ns: Namespace,
     reader,
