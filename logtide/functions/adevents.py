@@ -64,6 +64,18 @@ def _verdict(text: Column, v: Column) -> Column:
     return F.struct(*[c.alias(n) for n, c in fields.items()], event_ms.alias("event_ms"), reason.alias("reason"))
 
 
+def evaluated_here(c: Column) -> Column:
+    """``c`` unchanged, but pinned to the projection that computes it.
+
+    The optimizer copies a projected expression into every filter it pushes
+    below that projection (``valid``, join keys such as ``ad_id`` not null),
+    so an expensive parse would run once per filter plus once for the
+    output. A guard that is always true but not deterministic stops that
+    pushdown, and the parse runs once per record.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def parse_ad_events(records: DataFrame) -> DataFrame:
     """Parse ad-event records into typed columns with a validity verdict.
 
@@ -73,20 +85,14 @@ def parse_ad_events(records: DataFrame) -> DataFrame:
     and ``reason``: ``bad_utf8``, ``bad_json`` or ``missing_field``, the
     first failing check, or null when valid.
 
-    The whole verdict is one struct expression in which the text and the
-    parsed JSON are bound as lambda variables, so each record is decoded and
-    parsed once, also where the optimizer pushes a filter on ``valid`` down
-    to the scan.
+    Each record is decoded and parsed once, in generated code: the text and
+    the parsed JSON are separate projections (the optimizer keeps them apart
+    because they are used more than once), and the verdict is pinned with
+    :func:`evaluated_here`, so filters on its fields run on the result.
     """
     text = F.when(is_well_formed_utf8("payload"), decode_utf8("payload"))
-    verdict = F.element_at(
-        F.transform(
-            F.array(text),
-            lambda t: F.element_at(F.transform(F.array(F.try_parse_json(t)), lambda v: _verdict(t, v)), 1),
-        ),
-        1,
-    )
-    df = records.withColumn("_p", verdict)
+    df = records.withColumn("_t", text).withColumn("_v", F.try_parse_json("_t"))
+    df = df.withColumn("_p", evaluated_here(_verdict(F.col("_t"), F.col("_v"))))
     out = df.select(
         *[c for c in records.columns],
         *[F.col("_p")[name].alias(name) for name in STRING_FIELDS],
