@@ -4,6 +4,7 @@ with pyarrow, for checking queries that plain SQL cannot state."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 import re
 
@@ -73,3 +74,10 @@ def word_counts(tables_dir: str) -> collections.Counter:
 
 def top_k(counts: dict[str, int], k: int) -> list[tuple[str, int]]:
     return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+
+def epoch_ms(t: dt.datetime) -> int:
+    """Epoch milliseconds of a UTC time, sub-millisecond digits truncated."""
+    if t.tzinfo is not None:
+        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return (t - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
