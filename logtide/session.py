@@ -12,7 +12,10 @@ def get_session(master: str | None = None, app: str = "logtide", **conf: str) ->
     """Return a session configured the way the library expects.
 
     UTC session time zone (all times in the namespace are UTC), adaptive
-    query execution with skew-join splitting, and no web UI.
+    query execution with skew-join splitting, no web UI, and streaming state
+    in RocksDB with changelog checkpoints: the record-level deduplication of
+    the tails keeps one key per record, which must spill to disk rather than
+    sit in executor memory, and each micro-batch uploads only its changes.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -23,6 +26,10 @@ def get_session(master: str | None = None, app: str = "logtide", **conf: str) ->
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
