@@ -87,11 +87,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder.
-
-    Used where later steps must see exactly the same rows and partitioning
-    (for example range-partition ids) and where a long lineage would be
-    expensive to recompute after an executor is lost.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and return that table.
+
+    Used where later steps must see exactly the same rows (range-partition
+    ids, write times) and where a long lineage would be expensive to
+    recompute after an executor is lost. A columnar table is cheaper to
+    write and read back than a checkpoint of serialised rows, and later
+    scans prune its columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'stage')}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
