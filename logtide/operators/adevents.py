@@ -2,8 +2,9 @@
 
 The campaign lookup (one row per ad) grows with the number of ads, not with
 the event volume; it is broadcast after its size is checked. Every roll-up
-is a two-phase aggregate; exact distinct counts aggregate distinct
-``(group, user)`` pairs first, so a hot campaign is spread over many tasks.
+is a two-phase aggregate; exact distinct counts aggregate per
+``(group, user)`` first, in the same pass as the other measures, so a hot
+campaign is spread over many tasks and the events are parsed once.
 """
 
 from __future__ import annotations
@@ -64,27 +65,33 @@ def campaign_funnel(ns: Namespace) -> DataFrame:
     return agg.withColumn("ctr", ctr)
 
 
-def _exact_distinct(df: DataFrame, by: list[str], value: str, out: str) -> DataFrame:
-    return df.select(*by, value).distinct().groupBy(*by).agg(F.count(value).alias(out))
+def _by_value_then_group(df: DataFrame, by: list[str], value: str, out: str, inner: list, outer: list) -> DataFrame:
+    """Roll-up with an exact distinct count in one pass over ``df``: first
+    aggregate per ``(by, value)`` (``inner``, with map-side combining), then
+    per ``by`` (``outer`` combines the partials; ``out`` counts the distinct
+    non-null values). The first level spreads a hot group over many tasks."""
+    return df.groupBy(*by, value).agg(*inner).groupBy(*by).agg(*outer, F.count(value).alias(out))
+
+
+def _sum(name: str):
+    return F.sum(name).alias(name)
 
 
 def campaign_daily_report(ns: Namespace) -> DataFrame:
     ev = mapped_events(ns).withColumn("day", F.to_date("event_time"))
-    counts = ev.groupBy("campaign_id", "day").agg(F.count(F.lit(1)).alias("events"), *_type_counts())
-    users = _exact_distinct(ev, ["campaign_id", "day"], "user_id", "users")
-    return counts.join(users, ["campaign_id", "day"], "left").select(
-        "campaign_id", "day", "events", "views", "clicks", "purchases", F.coalesce("users", F.lit(0)).alias("users")
+    kinds = ["events", "views", "clicks", "purchases"]
+    report = _by_value_then_group(
+        ev, ["campaign_id", "day"], "user_id", "users", [F.count(F.lit(1)).alias("events"), *_type_counts()], [_sum(k) for k in kinds]
     )
+    return report.select("campaign_id", "day", *kinds, "users")
 
 
 def unknown_ad_events(ns: Namespace) -> DataFrame:
     known = checked_broadcast(ns.campaign_ads().where(F.col("ad_id").isNotNull()).select("ad_id").distinct())
     ev = valid_events(ns).join(known, "ad_id", "left_anti")
-    agg = ev.groupBy("ad_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
-    )
-    streams = _exact_distinct(ev, ["ad_id"], "stream", "streams")
-    return agg.join(streams, "ad_id")
+    inner = [F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")]
+    outer = [_sum("n"), F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event")]
+    return _by_value_then_group(ev, ["ad_id"], "stream", "streams", inner, outer)
 
 
 def ad_type_event_mix(ns: Namespace) -> DataFrame:
@@ -94,11 +101,9 @@ def ad_type_event_mix(ns: Namespace) -> DataFrame:
 
 def page_reach(ns: Namespace) -> DataFrame:
     ev = valid_events(ns)
-    agg = ev.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("event_type") == "view", 1)).alias("views")
-    )
-    users = _exact_distinct(ev, ["page_id"], "user_id", "users")
-    return agg.join(users, "page_id").select("page_id", "events", "users", "views")
+    inner = [F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("event_type") == "view", 1)).alias("views")]
+    reach = _by_value_then_group(ev, ["page_id"], "user_id", "users", inner, [_sum("events"), _sum("views")])
+    return reach.select("page_id", "events", "users", "views")
 
 
 def distinct_users_per_campaign_approx(ns: Namespace, lg_k: int = 14) -> DataFrame:

@@ -147,7 +147,10 @@ class Namespace:
 
         A folder is followed as it is; a single file is matched by an
         escaped glob, because the file source only lists folders or globs.
-        The overlay folder is created so new appends are picked up."""
+        With an overlay, its folder (this run's own scratch space) is created
+        so that appends made while the stream runs are picked up. Without
+        one the namespace is only read: its append folder is followed when
+        it already exists, and nothing is created under the root."""
         paths = []
         base = self.base_path(table)
         if base:
@@ -157,9 +160,11 @@ class Namespace:
                 escaped = _glob_escape(base[:-1]) + "[" + _glob_escape(base[-1]) + "]"
                 paths.append(escaped)
         extra = self.overlay_path(table)
-        if extra != base:
+        if self.overlay:
             make_dirs(self.spark, extra)
             paths.append(extra)
+        elif extra != base and path_exists(self.spark, extra):
+            paths.append(extra)
         return paths
 
     def read_records_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:

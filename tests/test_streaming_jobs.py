@@ -47,6 +47,8 @@ def test_stream_word_count_resumes_without_repeats(spark, tables_dir):
     sj.stream_word_count(ns, sq.TEXT_STREAM, 100, 3, 20, out, ckpt, available_now=True)
     again = {(r.batch_no, r.word): r.n for r in sj.read_stream_word_counts(spark, out).collect()}
     assert first == again == dict(_batched_counts(tables_dir, sq.TEXT_STREAM, 100, 60))
+    # Following a namespace opened without an overlay only reads it.
+    assert not os.path.exists(os.path.join(tables_dir, "log_records"))
 
 
 def _reader_and_time(tables_dir):
