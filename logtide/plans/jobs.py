@@ -21,7 +21,17 @@ from logtide.operators.joins import checked_broadcast
 from logtide.operators.ordered import number_rows
 from logtide.operators.uploads import upload_lines
 from logtide.session import cut_lineage
-from logtide.sinks.log import append_records, publish_table, register_streams, stream_tails, text_records
+from logtide.sinks.log import (
+    TxidRegression,  # raised by bulk_append_timestamped(strict=True)
+    append_records,
+    append_sequenced,
+    append_timestamped,
+    publish_table,
+    register_streams,
+    stream_tail,
+    stream_tails,
+    text_records,
+)
 from logtide.sources.namespace import Namespace
 
 LINE_ORDER = ["uploaded_at", "file_id", "line_no"]
@@ -35,21 +45,13 @@ def _now_ms() -> F.Column:
     return F.unix_millis(F.current_timestamp())
 
 
-def _tail_of(ns: Namespace, stream: str) -> tuple[F.Column, F.Column]:
-    """Scalar subqueries: the stream's greatest txid and pos, -1 when empty."""
-    recs = ns.records([stream])
-    last_txid = recs.agg(F.coalesce(F.max("txid"), F.lit(-1)).cast("bigint")).scalar()
-    last_pos = recs.agg(F.coalesce(F.max("pos"), F.lit(-1)).cast("bigint")).scalar()
-    return last_txid, last_pos
-
-
 def console_append(ns: Namespace, file_id: int, stream: str) -> DataFrame:
     """Append the lines of one upload to ``stream``. The body is read as
     UTF-8 whatever its declared charset; txid = last txid + 1 + line_no
     (from 0 on an empty or new stream)."""
     up = ns.uploads().where(F.col("file_id") == F.lit(file_id))
     lines = up.select(F.posexplode(split_lines(decode_utf8("body"))).alias("line_no", "text"))
-    last_txid, last_pos = _tail_of(ns, stream)
+    last_txid, last_pos = stream_tail(ns, stream)
     rows = lines.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         (last_txid + 1 + F.col("line_no")).alias("txid"),
@@ -67,7 +69,7 @@ def file_copy_append(ns: Namespace, file_id: int, stream: str) -> DataFrame:
     with txid = the write time in epoch ms, never below the stream's last
     txid."""
     lines = upload_lines(ns.uploads().where(F.col("file_id") == F.lit(file_id)))
-    last_txid, last_pos = _tail_of(ns, stream)
+    last_txid, last_pos = stream_tail(ns, stream)
     rows = lines.select(
         "line_no",
         F.greatest(_now_ms(), last_txid).alias("txid"),
@@ -80,55 +82,23 @@ def file_copy_append(ns: Namespace, file_id: int, stream: str) -> DataFrame:
     return rows.select("line_no", "txid", "text")
 
 
-def _numbered_lines(ns: Namespace) -> DataFrame:
-    lines = upload_lines(ns.uploads()).select("file_id", "line_no", "uploaded_at", "line")
-    return number_rows(lines, [], LINE_ORDER, out="i")
+def _upload_lines(ns: Namespace) -> DataFrame:
+    return upload_lines(ns.uploads()).select("file_id", "line_no", "uploaded_at", "line")
 
 
 def bulk_append_sequenced(ns: Namespace, stream: str) -> DataFrame:
     """Append every line of every upload to ``stream`` in (uploaded_at,
     file_id, line_no) order with dense txids after the stream's last txid."""
-    last_txid, last_pos = _tail_of(ns, stream)
-    rows = _numbered_lines(ns).select(
-        "file_id",
-        "line_no",
-        (last_txid + 1 + F.col("i")).alias("txid"),
-        (last_pos + 1 + F.col("i")).alias("pos"),
-        F.col("line").alias("text"),
-        F.lit(stream).alias("stream"),
-    )
-    rows = cut_lineage(rows)
-    append_records(ns, text_records(rows))
+    rows = append_sequenced(ns, _upload_lines(ns), stream, LINE_ORDER, text="line")
     return rows.select("file_id", "line_no", "txid")
 
 
-class TxidRegression(ValueError):
-    """New txids would be lower than txids already in the stream."""
-
-
 def bulk_append_timestamped(ns: Namespace, stream: str, strict: bool = False) -> DataFrame:
     """Append every uploaded line to ``stream`` with txid = upload time in
     epoch ms. If the smallest new txid is below the stream's last txid,
     nothing is appended and the result is empty (or, with ``strict``,
     :class:`TxidRegression` is raised)."""
-    last_txid, last_pos = _tail_of(ns, stream)
-    rows = _numbered_lines(ns).select(
-        "file_id",
-        "line_no",
-        F.col("i").alias("seq"),
-        F.unix_millis("uploaded_at").alias("txid"),
-        (last_pos + 1 + F.col("i")).alias("pos"),
-        F.col("line").alias("text"),
-        F.lit(stream).alias("stream"),
-        last_txid.alias("last_txid"),
-    )
-    rows = cut_lineage(rows)
-    bad = rows.where(F.col("txid") < F.col("last_txid")).limit(1).count() > 0
-    if bad:
-        if strict:
-            raise TxidRegression(f"new txids go below the last txid of {stream!r}")
-        return rows.select("file_id", "line_no", "seq", "txid").limit(0)
-    append_records(ns, text_records(rows))
+    rows = append_timestamped(ns, _upload_lines(ns), stream, LINE_ORDER, "uploaded_at", text="line", strict=strict)
     return rows.select("file_id", "line_no", "seq", "txid")
 
 
@@ -146,7 +116,7 @@ def append_round_robin(ns: Namespace, streams: list[str]) -> DataFrame:
         raise ValueError("need at least one stream")
     targets = _indexed(ns.spark, streams)
     tails = checked_broadcast(stream_tails(ns, targets).join(targets, "stream"))
-    lines = _numbered_lines(ns).withColumn("_k", F.pmod("i", F.lit(k)).cast("int")).withColumn(
+    lines = number_rows(_upload_lines(ns), [], LINE_ORDER, out="i").withColumn("_k", F.pmod("i", F.lit(k)).cast("int")).withColumn(
         "seq", F.floor(F.col("i") / k).cast("bigint")
     )
     rows = lines.join(tails, "_k").select(

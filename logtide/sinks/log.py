@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.text import encode_utf8
 from logtide.operators.joins import checked_broadcast
+from logtide.operators.ordered import number_rows
 from logtide.session import cut_lineage
 from logtide.sources.namespace import Namespace
 
@@ -67,3 +68,71 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
 
 def materialise(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
+
+
+class TxidRegression(ValueError):
+    """New txids would be lower than txids already in the stream."""
+
+
+def stream_tail(ns: Namespace, stream: str) -> tuple[F.Column, F.Column]:
+    """Scalar subqueries: the stream's greatest txid and pos, -1 when empty."""
+    recs = ns.records([stream])
+    last_txid = recs.agg(F.coalesce(F.max("txid"), F.lit(-1)).cast("bigint")).scalar()
+    last_pos = recs.agg(F.coalesce(F.max("pos"), F.lit(-1)).cast("bigint")).scalar()
+    return last_txid, last_pos
+
+
+def _numbered_for(ns: Namespace, df: DataFrame, stream: str, order_by: list[str]) -> tuple[DataFrame, F.Column]:
+    last_txid, last_pos = stream_tail(ns, stream)
+    numbered = number_rows(df, [], order_by, out="seq")
+    rows = numbered.withColumn("pos", last_pos + 1 + F.col("seq")).withColumn("stream", F.lit(stream))
+    return rows, last_txid
+
+
+def append_sequenced(ns: Namespace, df: DataFrame, stream: str, order_by: list[str], text: str = "text") -> DataFrame:
+    """Append the ``text`` column of ``df`` to ``stream`` in ``order_by``
+    order (unique across ``df``) with dense txids continuing after the
+    stream's last txid, from 0 on an empty or new stream.
+
+    Returns the appended rows: ``df``'s columns plus ``seq`` (0-based order),
+    ``txid``, ``pos`` and ``stream``. Numbering is distributed, so the input
+    is never gathered into one task.
+    """
+    rows, last_txid = _numbered_for(ns, df, stream, order_by)
+    rows = cut_lineage(rows.withColumn("txid", last_txid + 1 + F.col("seq")))
+    append_records(ns, text_records(rows, text))
+    return rows
+
+
+def append_timestamped(
+    ns: Namespace,
+    df: DataFrame,
+    stream: str,
+    order_by: list[str],
+    time_col: str | None = None,
+    text: str = "text",
+    strict: bool = False,
+) -> DataFrame:
+    """Append the ``text`` column of ``df`` to ``stream`` in ``order_by``
+    order with txid = ``time_col`` in epoch ms (sub-millisecond digits
+    truncated), or the write time when ``time_col`` is None. Txids may
+    repeat.
+
+    With ``time_col``, if the smallest new txid is below the stream's last
+    txid nothing is appended and the result is empty (or, with ``strict``,
+    :class:`TxidRegression` is raised). The write time is never below the
+    last txid.
+    """
+    rows, last_txid = _numbered_for(ns, df, stream, order_by)
+    if time_col is None:
+        txid = F.greatest(F.unix_millis(F.current_timestamp()), last_txid)
+    else:
+        txid = F.unix_millis(F.col(time_col))
+    rows = cut_lineage(rows.withColumn("txid", txid).withColumn("_last_txid", last_txid))
+    if not rows.where(F.col("txid") < F.col("_last_txid")).isEmpty():
+        if strict:
+            raise TxidRegression(f"new txids go below the last txid of {stream!r}")
+        return rows.drop("_last_txid").limit(0)
+    rows = rows.drop("_last_txid")
+    append_records(ns, text_records(rows, text))
+    return rows
