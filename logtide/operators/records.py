@@ -84,3 +84,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) ->
     are small (for example saves of one reader and stream)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def count_records(ns: Namespace, streams: list[str] | None = None) -> DataFrame:
+    """Number of records (distinct ``(stream, pos)``) in the given streams,
+    or in the whole namespace; one row with ``n``. Only the key columns are
+    read, and the count is aggregated partially in every task."""
+    recs = ns.records(streams).select("stream", "pos").distinct()
+    return recs.agg(F.count(F.lit(1)).alias("n"))

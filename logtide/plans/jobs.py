@@ -26,6 +26,8 @@ from logtide.sinks.log import (
     append_records,
     append_sequenced,
     append_timestamped,
+    last_write_wins,
+    publish_lookup,
     publish_table,
     register_streams,
     stream_tail,
@@ -185,16 +187,13 @@ def write_chunked(ns: Namespace, path: str, max_records: int) -> DataFrame:
 
 
 def current_lookup(campaign_ads: DataFrame) -> DataFrame:
-    """Replay the key-value write log: per key (exactly as written) the
-    greatest-seq write wins; a null ad id deletes the key."""
-    last = campaign_ads.groupBy("campaign_id").agg(F.max_by(F.struct("ad_id", "seq"), "seq").alias("_w"))
-    return last.where(F.col("_w.ad_id").isNotNull()).select(
-        "campaign_id", F.col("_w.ad_id").alias("ad_id"), F.col("_w.seq").alias("seq")
-    )
+    """The campaign lookup: per campaign the greatest-seq write of its ad
+    wins; a null ad id deletes the campaign."""
+    return last_write_wins(campaign_ads, "campaign_id", "ad_id", "seq")
 
 
 def publish_campaign_lookup(ns: Namespace) -> DataFrame:
-    return publish_table(current_lookup(ns.campaign_ads()), ns.overlay_path("campaign_lookup"))
+    return publish_lookup(ns.campaign_ads(), ns.overlay_path("campaign_lookup"), "campaign_id", "ad_id", "seq")
 
 
 def registry_merge(ns: Namespace) -> DataFrame:

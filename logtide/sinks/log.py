@@ -60,6 +60,23 @@ def text_records(rows: DataFrame, text: str = "text") -> DataFrame:
     return rows.select("pos", "txid", encode_utf8(text).alias("payload"), "stream")
 
 
+def last_write_wins(writes: DataFrame, key: str, value: str, order_by: str) -> DataFrame:
+    """Replay a key-value write log: per key (exactly as written) the write
+    with the greatest ``order_by`` wins, and a null ``value`` deletes the
+    key. ``max_by`` aggregates partially in every task, so a key written
+    very often does not gather its writes into one task."""
+    last = writes.groupBy(key).agg(F.max_by(F.struct(value, order_by), order_by).alias("_w"))
+    return last.where(F.col(f"_w.{value}").isNotNull()).select(
+        key, F.col(f"_w.{value}").alias(value), F.col(f"_w.{order_by}").alias(order_by)
+    )
+
+
+def publish_lookup(writes: DataFrame, path: str, key: str, value: str, order_by: str) -> DataFrame:
+    """Replace the lookup table at ``path`` with the current value of every
+    key (:func:`last_write_wins`); no other table is touched."""
+    return publish_table(last_write_wins(writes, key, value, order_by), path)
+
+
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` whole; no other table is touched."""
     df.write.mode("overwrite").parquet(path)

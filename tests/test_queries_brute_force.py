@@ -176,3 +176,13 @@ def test_upload_decode_validate(spark, tables_dir):
         for r in q.upload_decode_validate(spark, tables_dir).collect()
     }
     assert got == want
+
+
+def test_count_records(spark, tables_dir):
+    from logtide.operators.records import count_records
+    from logtide.sources.namespace import Namespace
+
+    ns = Namespace.open(spark, tables_dir)
+    keys = brute.distinct_records(tables_dir)
+    assert count_records(ns).first().n == len(keys)
+    assert count_records(ns, [q.HOT_STREAM]).first().n == sum(1 for s, _ in keys if s == q.HOT_STREAM)
