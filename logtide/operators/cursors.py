@@ -55,7 +55,7 @@ def reader_backlog(ns: Namespace) -> DataFrame:
     """Per (reader, stream): the latest cursor and how many records lie
     beyond it (all of the stream's records when ``last_pos`` is null)."""
     cur = latest_cursors(ns.cursors()).withColumn("probe_id", F.col("reader"))
-    recs = ns.distinct_records().select("stream", "pos")
+    recs = ns.distinct_records(columns=["stream", "pos"])
     totals = recs.groupBy("stream").agg(F.count(F.lit(1)).alias("_total"))
     probes = cur.where(F.col("last_pos").isNotNull()).select("probe_id", "stream", F.col("last_pos").alias("at_pos"))
     below = records_at_or_below(recs, probes)

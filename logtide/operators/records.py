@@ -58,16 +58,16 @@ def scan_ranges(ns: Namespace, ranges: DataFrame) -> DataFrame:
     until_pos`` (null ``from_pos``: from the beginning), all streams
     together. Equal or reversed bounds give nothing for that stream."""
     small = checked_broadcast(ranges.select("stream", "from_pos", "until_pos"))
-    recs = ns.distinct_records()
-    joined = recs.join(small, "stream")
+    joined = ns.records().join(small, "stream")
     keep = (F.col("from_pos").isNull() | (F.col("pos") > F.col("from_pos"))) & (F.col("pos") <= F.col("until_pos"))
-    return joined.where(keep).select("stream", "pos", "txid", "payload")
+    # Copies collapse after the range filter, so only records in range shuffle.
+    return joined.where(keep).select("stream", "pos", "txid", "payload").distinct()
 
 
 def describe_records(ns: Namespace) -> DataFrame:
     """Per-record metadata for inspection."""
-    return ns.distinct_records().select(
-        "stream", "pos", "txid", F.octet_length("payload").cast("bigint").alias("n_bytes")
+    return ns.distinct_records(
+        columns=["stream", "pos", "txid", F.octet_length("payload").cast("bigint").alias("n_bytes")]
     )
 
 

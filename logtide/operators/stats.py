@@ -23,7 +23,7 @@ def _all_stream_names(ns: Namespace) -> DataFrame:
 def list_streams(ns: Namespace) -> DataFrame:
     """Every stream name in the registry or in the log, whether registered,
     and its number of records."""
-    counts = ns.distinct_records().groupBy("stream").agg(F.count(F.lit(1)).alias("n_records"))
+    counts = ns.distinct_records(columns=["stream", "pos"]).groupBy("stream").agg(F.count(F.lit(1)).alias("n_records"))
     reg = ns.registry().select("stream", F.lit(True).alias("registered"))
     return counts.join(reg, "stream", "full").select(
         "stream",
@@ -34,7 +34,7 @@ def list_streams(ns: Namespace) -> DataFrame:
 
 def stream_stats(ns: Namespace) -> DataFrame:
     """Per stream: record count and smallest and largest txid (by value)."""
-    agg = ns.distinct_records().groupBy("stream").agg(
+    agg = ns.distinct_records(columns=["stream", "pos", "txid"]).groupBy("stream").agg(
         F.count(F.lit(1)).alias("n"), F.min("txid").alias("first_txid"), F.max("txid").alias("last_txid")
     )
     names = ns.registry().select("stream")
@@ -46,8 +46,10 @@ def stream_stats(ns: Namespace) -> DataFrame:
 def stream_endpoints(ns: Namespace) -> DataFrame:
     """Per stream: first and last position and the payload at the last one;
     ``last_pos`` is -1 for a stream without records. Two snapshots of this
-    table bound an incremental read."""
-    agg = ns.distinct_records().groupBy("stream").agg(
+    table bound an incremental read. Minimum, maximum and ``max_by`` do
+    not change when identical copies repeat, so no deduplication shuffle is
+    needed."""
+    agg = ns.records().groupBy("stream").agg(
         F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.max_by("payload", "pos").alias("last_payload")
     )
     names = ns.registry().select("stream")
@@ -57,10 +59,10 @@ def stream_endpoints(ns: Namespace) -> DataFrame:
 
 
 def payload_size_stats(ns: Namespace) -> DataFrame:
-    size = F.octet_length("payload").cast("bigint")
+    size = F.col("size")
+    sizes = ns.distinct_records(columns=["stream", "pos", F.octet_length("payload").cast("bigint").alias("size")])
     return (
-        ns.distinct_records()
-        .groupBy("stream")
+        sizes.groupBy("stream")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(size).alias("total_bytes"),
@@ -74,18 +76,17 @@ def payload_size_stats(ns: Namespace) -> DataFrame:
 def hourly_stream_volume(ns: Namespace) -> DataFrame:
     """Records and bytes per stream and hour of write time, for the stream
     families whose txid is the write time in epoch ms."""
-    recs = ns.distinct_records(prefixes=EPOCH_MS_PREFIXES)
+    size = F.octet_length("payload").cast("bigint").alias("size")
+    recs = ns.distinct_records(prefixes=EPOCH_MS_PREFIXES, columns=["stream", "pos", "txid", size])
     hour = F.timestamp_millis(F.col("txid") - F.pmod("txid", F.lit(3_600_000)))
-    return recs.groupBy("stream", hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("payload").cast("bigint")).alias("bytes")
-    )
+    return recs.groupBy("stream", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"))
 
 
 def txid_audit(ns: Namespace, blocks: int | None = None) -> DataFrame:
     """Per stream, compare each record's txid with the previous record's in
     pos order: repeats, decreases and gaps, and whether the txids are exactly
     0, 1, ..., n - 1."""
-    recs = ns.distinct_records().select("stream", "pos", "txid")
+    recs = ns.distinct_records(columns=["stream", "pos", "txid"])
     prev = with_previous(recs, ["stream"], ["pos"], "txid", "prev_txid", blocks)
     d, c = F.col("txid"), F.col("prev_txid")
     agg = prev.groupBy("stream").agg(

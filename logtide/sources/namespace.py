@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,14 +110,16 @@ class Namespace:
         self,
         streams: list[str] | None = None,
         prefixes: tuple[str, ...] | None = None,
-        columns: list[str] | None = None,
+        columns: list[str | Column] | None = None,
     ) -> DataFrame:
         """One row per record ``(stream, pos)``; export copies collapse.
 
         Copies are identical rows, so a hash ``distinct`` over the wanted
-        columns (which must include ``stream`` and ``pos``) is exact and
-        lets a narrow projection skip reading payloads. Filters on stream are
-        applied first so they reach the Parquet scan."""
+        columns or expressions (which must include ``stream`` and ``pos``)
+        is exact. Asking only for what a query needs keeps payloads out of
+        the scan and the shuffle: a size column, say, moves eight bytes per
+        record instead of the payload. Filters on stream are applied first
+        so they reach the Parquet scan."""
         df = self.records(streams)
         if prefixes:
             df = df.where(reduce(lambda a, b: a | b, [F.col("stream").startswith(p) for p in prefixes]))
