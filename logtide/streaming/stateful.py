@@ -164,20 +164,41 @@ def merge_sessions(intervals: np.ndarray, gap_ms: int) -> np.ndarray:
     return out
 
 
+PARTIAL_SCHEMA = "user_id string, start_ms bigint, end_ms bigint, n_events bigint, views bigint"
+
+
+def _bucket_partials(gap_ms: int):
+    """Reduce events to partial sessions per user and gap-wide bucket of
+    event time. Any two events in one bucket are at most ``gap_ms - 1``
+    apart, so each bucket's events belong to one session whatever else
+    arrives; partials from any tasks and batches merge exactly."""
+
+    def reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if b.empty:
+                continue
+            g = pd.DataFrame(
+                {
+                    "user_id": b["user_id"],
+                    "bucket": b["event_ms"].to_numpy(dtype=np.int64) // gap_ms,
+                    "ms": b["event_ms"].to_numpy(dtype=np.int64),
+                    "view": b["is_view"].to_numpy(dtype=np.int64),
+                }
+            )
+            agg = g.groupby(["user_id", "bucket"], sort=False).agg(
+                start_ms=("ms", "min"), end_ms=("ms", "max"), n_events=("ms", "size"), views=("view", "sum")
+            )
+            yield agg.reset_index()[["user_id", "start_ms", "end_ms", "n_events", "views"]]
+
+    return reduce_batches
+
+
 def _session_step(gap_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Reduce this batch's events to partial sessions per gap-wide bucket
-        # of event time: any two events in one bucket are at most gap_ms - 1
-        # apart, so each bucket's events belong to one session.
-        parts = []
-        for b in batches:
-            ms = b["event_ms"].to_numpy(dtype=np.int64)
-            g = pd.DataFrame({"bucket": ms // gap_ms, "ms": ms, "view": b["is_view"].to_numpy(dtype=np.int64)})
-            parts.append(g.groupby("bucket").agg(start=("ms", "min"), end=("ms", "max"), n=("ms", "size"), views=("view", "sum")))
+        parts = [b[["start_ms", "end_ms", "n_events", "views"]].to_numpy(dtype=np.int64) for b in batches]
         if not parts:
             return
-        partial = pd.concat(parts).to_numpy(dtype=np.int64)
-        sessions = merge_sessions(np.vstack([_sessions_from_state(state), partial]), gap_ms)
+        sessions = merge_sessions(np.vstack([_sessions_from_state(state), *parts]), gap_ms)
         state.update((sessions.tobytes(),))
         yield pd.DataFrame(
             {
@@ -196,9 +217,16 @@ def sessionize(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Per user, sessions of events (a stream of ``user_id, event_ms,
     is_view``) where a session ends after more than ``gap_ms`` without an
     event. Each micro-batch emits the complete current session list of
-    every user it touched; the newest list per user is the result."""
-    return (
-        events.select("user_id", "event_ms", F.col("is_view").cast("boolean").alias("is_view"))
-        .groupBy("user_id")
-        .applyInPandasWithState(_session_step(gap_ms), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+    every user it touched; the newest list per user is the result.
+
+    Events are first reduced, where they are read and before any shuffle,
+    to partial sessions per user and gap-wide time bucket, so a user with a
+    large share of the events sends a few partials per task to the state
+    step instead of every event.
+    """
+    partials = events.select(
+        "user_id", "event_ms", F.col("is_view").cast("boolean").alias("is_view")
+    ).mapInPandas(_bucket_partials(gap_ms), PARTIAL_SCHEMA)
+    return partials.groupBy("user_id").applyInPandasWithState(
+        _session_step(gap_ms), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
