@@ -101,19 +101,41 @@ def top_words_per_stream(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
     return wd.top_words_per_stream(count_words(spark, tables_dir), k)
 
 
-def console_preview(spark: SparkSession, tables_dir: str, stream: str = TEXT_STREAM, n: int = 10) -> DataFrame:
+def console_preview(
+    spark: SparkSession, tables_dir: str, stream: str = TEXT_STREAM, n: int = 10, echo: bool = True
+) -> DataFrame:
+    """The ``n`` most frequent words of ``stream``, printed and returned.
+    The preview holds at most ``n`` rows, so it is gathered once on the
+    driver, printed, and returned as that same small table."""
     from logtide.functions.text import decode_utf8
 
     recs = _ns(spark, tables_dir).distinct_records([stream]).select(decode_utf8("payload").alias("text"))
-    return wd.top_words(recs, n)
+    top = wd.top_words(recs, n)
+    if not echo:
+        return top
+    rows = top.orderBy("rank").collect()
+    for r in rows:
+        print(f"{r['rank']:>3}  {r['count']:>8}  {r['word']}")
+    return spark.createDataFrame(rows, top.schema)
 
 
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wd.distinct_words_approx(wd.text_records(_ns(spark, tables_dir)))
 
 
-def batch_payload_count(spark: SparkSession, tables_dir: str, stream: str = HOT_STREAM) -> DataFrame:
-    return wd.count_payloads(_ns(spark, tables_dir), stream)
+def batch_payload_count(
+    spark: SparkSession, tables_dir: str, stream: str = HOT_STREAM, echo: bool = False
+) -> DataFrame:
+    """How often each whole decoded payload of ``stream`` occurs, with the
+    stream's record count. With ``echo`` every ``(text, n)`` pair is printed
+    by the executor that holds it (the list can be as long as the stream, so
+    it never passes through the driver) and the driver prints the total."""
+    counts = wd.count_payloads(_ns(spark, tables_dir), stream)
+    if echo:
+        counts.select("text", "n").foreach(lambda r: print(f"({r['text']},{r['n']})"))
+        total = counts.select("total").first()
+        print(f"records: {total['total'] if total else 0}")
+    return counts
 
 
 def upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
