@@ -124,12 +124,29 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_payload_count(
-    spark: SparkSession, tables_dir: str, stream: str = HOT_STREAM, echo: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    stream: str = HOT_STREAM,
+    records_per_partition: int | None = None,
+    partitions: int | None = None,
+    first_txid: int | None = None,
+    echo: bool = False,
 ) -> DataFrame:
     """How often each whole decoded payload of ``stream`` occurs, with the
-    stream's record count. With ``echo`` every ``(text, n)`` pair is printed
-    by the executor that holds it (the list can be as long as the stream, so
-    it never passes through the driver) and the driver prints the total."""
+    stream's record count.
+
+    ``records_per_partition``, ``partitions`` and ``first_txid`` are the
+    snapshot reader's split settings; they never change the result, which
+    always covers the whole stream. Spark splits the scan by file size and
+    adaptive execution sizes the shuffle, so they are only checked. With
+    ``echo`` every ``(text, n)`` pair is printed by the executor that holds
+    it (the list can be as long as the stream, so it never passes through
+    the driver) and the driver prints the total."""
+    for name, value in (("records_per_partition", records_per_partition), ("partitions", partitions)):
+        if value is not None and value < 1:
+            raise ValueError(f"{name} must be at least 1")
+    if first_txid is not None and first_txid < 0:
+        raise ValueError("first_txid must not be negative")
     counts = wd.count_payloads(_ns(spark, tables_dir), stream)
     if echo:
         counts.select("text", "n").foreach(lambda r: print(f"({r['text']},{r['n']})"))
@@ -147,7 +164,18 @@ def encode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_decode_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upl.validate_uploads(_ns(spark, tables_dir).uploads())
+    """Check every upload; files that do not decode go to the
+    ``uploads_quarantine`` table, and the upload rows of the files that do
+    are passed on in ``uploads_ready`` for appending. The checks are
+    materialised once, so both tables and the result agree."""
+    from logtide.sinks.log import publish_table
+
+    ns = _scratch(spark, tables_dir, "upload-check")
+    checked = publish_table(upl.validate_uploads(ns.uploads()), ns.overlay_path("upload_checks"))
+    checked.where(~F.col("valid")).write.parquet(ns.overlay_path("uploads_quarantine"))
+    ready = ns.uploads().join(checked.where(F.col("valid")).select("file_id"), "file_id", "left_semi")
+    ready.write.parquet(ns.overlay_path("uploads_ready"))
+    return checked
 
 
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
