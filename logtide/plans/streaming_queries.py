@@ -30,9 +30,15 @@ def stream_word_count_job(
     from_txid: int = 0,
     partitions: int = 2,
     records_per_partition: int = 100,
+    echo: bool = True,
 ) -> DataFrame:
+    """Per-batch word counts of one stream, at most ``partitions *
+    records_per_partition`` records per micro-batch; with ``echo`` the first
+    ten pairs of each batch are printed as it commits."""
     ns, out, ckpt = _setup(spark, tables_dir, "stream-words")
-    sj.stream_word_count(ns, stream, from_txid, partitions, records_per_partition, out, ckpt, available_now=True)
+    sj.stream_word_count(
+        ns, stream, from_txid, partitions, records_per_partition, out, ckpt, available_now=True, echo=echo
+    )
     return sj.read_stream_word_counts(spark, out)
 
 
