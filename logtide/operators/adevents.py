@@ -174,5 +174,9 @@ def window_views(events: DataFrame, lookup: DataFrame, width_ms: int = 10_000) -
     parsed = F.col("reason").isNull() | (F.col("reason") == "missing_field")
     keep = parsed & (F.col("event_type") == "view") & F.col("event_ms").isNotNull()
     views = events.where(keep).join(lookup, "ad_id")
-    start = F.timestamp_millis(F.col("event_ms") - F.pmod("event_ms", F.lit(width_ms)))
-    return views.groupBy("campaign_id", start.alias("window_start")).agg(F.count(F.lit(1)).alias("views"))
+    # Windows are aligned to the epoch, so each starts at a multiple of the
+    # width. Grouping on window() lets a streaming watermark, when one is set
+    # on event_time, drop the state of finished windows.
+    window = F.window("event_time", f"{width_ms} milliseconds")
+    counts = views.groupBy("campaign_id", window.alias("_w")).agg(F.count(F.lit(1)).alias("views"))
+    return counts.select("campaign_id", F.col("_w.start").alias("window_start"), "views")

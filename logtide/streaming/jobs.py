@@ -216,13 +216,26 @@ def _latest_per_key(spark: SparkSession, out: str, schema: str, keys: list[str],
 
 
 def campaign_window_counts(
-    ns: Namespace, out: str, checkpoint: str, interval: str | None = None, available_now: bool = False
+    ns: Namespace,
+    out: str,
+    checkpoint: str,
+    interval: str | None = None,
+    available_now: bool = False,
+    late_horizon: str | None = None,
 ) -> StreamingQuery:
     """Views per campaign and 10-second event-time window, kept in streaming
-    state and emitted as updates; a late event updates its own window
-    however late it is. The campaign lookup is loaded once per run."""
+    state and emitted as updates. The campaign lookup is loaded once per run.
+
+    By default a late event updates its own window however late it is, so
+    every window stays in state. ``late_horizon`` (for example
+    ``"1 hour"``) sets a watermark on event time instead: windows that end
+    more than that before the newest event are finished and leave the
+    state, and events later than that are no longer counted."""
     lookup = checked_broadcast(ad_campaigns(ns.campaign_ads()))
-    counts = window_views(_ad_event_stream(ns), lookup)
+    events = _ad_event_stream(ns)
+    if late_horizon:
+        events = events.withWatermark("event_time", late_horizon)
+    counts = window_views(events, lookup)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
