@@ -251,15 +251,26 @@ def read_campaign_window_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def active_users_per_minute(
-    ns: Namespace, out: str, checkpoint: str, lg_k: int = 14, interval: str | None = None, available_now: bool = False
+    ns: Namespace,
+    out: str,
+    checkpoint: str,
+    lg_k: int = 14,
+    interval: str | None = None,
+    available_now: bool = False,
+    late_horizon: str | None = None,
 ) -> StreamingQuery:
     """Events and a distinct-user sketch per minute of event time, kept in
-    streaming state; the sketch merges across micro-batches."""
+    streaming state; the sketch merges across micro-batches and is
+    aggregated partially before the shuffle, so a busy minute is spread
+    over many tasks. Late events count however late they are unless
+    ``late_horizon`` sets an event-time watermark, after which finished
+    minutes leave the state."""
     ev = _ad_event_stream(ns).where(F.col("valid"))
-    minute = F.timestamp_millis(F.col("event_ms") - F.pmod("event_ms", F.lit(60_000)))
-    agg = ev.groupBy(minute.alias("minute")).agg(
+    if late_horizon:
+        ev = ev.withWatermark("event_time", late_horizon)
+    agg = ev.groupBy(F.window("event_time", "1 minute").alias("_w")).agg(
         F.count(F.lit(1)).alias("n_events"), F.hll_sketch_agg("user_id", lg_k).alias("sketch")
-    )
+    ).select(F.col("_w.start").alias("minute"), "n_events", "sketch")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.select("minute", "n_events", F.hll_sketch_estimate("sketch").alias("users_approx")).write.mode(
