@@ -124,7 +124,7 @@ class Encoder:
     through the library itself. ``lexicon`` may look up known words first.
     """
 
-    known_words = 400_000
+    known_words = 1_200_000
     long_word = 256
 
     def __init__(self, spec: bytes, lexicon=None):
@@ -138,7 +138,7 @@ class Encoder:
         self.lower = parsed["normalizer"] is not None
         if self.lower:
             piece = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-            self.split = str.split
+            self.split = lambda text: self._lower_case(text).split()
         else:
             piece = BYTE_LEVEL_PIECE
             self.split = SPACED_WORD.findall
@@ -170,31 +170,29 @@ class Encoder:
         return found
 
     def merge_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, merged from its bytes."""
+        """Ids of each word that :attr:`split` gave, merged from its bytes."""
         if not words:
             return []
         long = {k: self._by_library(word) for k, word in enumerate(words) if len(word) > self.long_word}
         if long:
             words = ["" if k in long else word for k, word in enumerate(words)]
-        pieces = self._lower_pieces(words) if self.lower else map(self.pieces, words)
         # A separator stands for the end of each word; no piece holds one.
-        flat = SEPARATORS[3].join([SEPARATORS[3].join([*own, SEPARATORS[0]]) for own in pieces])
-        parts = flat.encode().split(SEPARATORS[3].encode())
-        unique = list(set(parts).difference((SEPARATORS[0].encode(),)))
-        ids = dict(zip(unique, self.merger.merge(unique)))
-        ids[SEPARATORS[0].encode()] = WORD_END
-        out = b"".join(map(ids.__getitem__, parts)).split(WORD_END)[:-1]
+        end, between = SEPARATORS[0], SEPARATORS[3]
+        own_pieces = ([word] if word.isalpha() else self.pieces(word) for word in words)
+        parts = between.join([between.join([*own, end]) for own in own_pieces]).split(between)
+        unseen = list(set(parts).difference(self.known, (end,)))
+        self.known.update(zip(unseen, self.merger.merge([piece.encode() for piece in unseen])))
+        self.known[end] = WORD_END
+        out = b"".join(map(self.known.__getitem__, parts)).split(WORD_END)[:-1]
         for k, whole in long.items():
             out[k] = whole
         return out
 
-    def _lower_pieces(self, words: list[str]) -> Iterable[list[str]]:
-        text = "\n".join(words)
+    def _lower_case(self, text: str) -> str:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
         # str.lower() writes a final sigma by its neighbours; tokenizers take each character alone.
-        text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
-        return ([word] if word.isalpha() else self.pieces(word) for word in text.split("\n"))
+        return "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
 
 
 @lru_cache(maxsize=4)

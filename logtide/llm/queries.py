@@ -11,26 +11,39 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import packing, sharding, tokens
+from logtide.llm import (
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    rules,
+    secret_scan,
+    sharding,
+    tokens,
+    top_k,
+    url_filter,
+)
+from logtide.llm.common import key_fold
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the packed sequences, with its ids' crc32."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of each document, and digests of its ids and of the text decoded from them."""
-    tokenizer = _tokenizer("byte_bpe_50k.json")
+    tokenizer = tokenizer_path("byte_bpe_50k.json")
     encoded = tokens.encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
     return tokens.decode_ids(encoded, tokenizer).select(
         "doc_id",
@@ -51,3 +64,67 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, all spans as text, and a digest of the fixed patterns' spans."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda span: span["kind"] != "literal")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count("literal").alias("n_literal"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three of four folds."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = key_fold("doc_id", 4) == 2
+    learned = language.learn_languages(docs, ~held_out)
+    return language.identify_languages(docs, *learned).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure on every document, and whether it is kept."""
+    return rules.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from labels of two of three folds."""
+    docs, held_out = _table(spark, tables_dir, "documents"), key_fold("doc_id", 3) == 1
+    learned = quality.learn_quality(docs, _table(spark, tables_dir, "labels"), ~held_out)
+    return quality.score_documents(docs, *learned).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, in whole 256ths."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return top_k.exact_top_k(
+        embeddings.filter(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0, k=5
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its characters."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of links of every document by the similarity of its five-word shingles."""
+    return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))
