@@ -24,6 +24,7 @@ from logtide.llm import (
     url_filter,
 )
 from logtide.llm.common import key_fold
+from logtide.session import cut_lineage
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,7 +45,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of each document, and digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer_path("byte_bpe_50k.json")
-    encoded = tokens.encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
+    encoded = cut_lineage(tokens.encode_texts(_table(spark, tables_dir, "documents"), tokenizer))
     return tokens.decode_ids(encoded, tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -20,25 +20,25 @@ from logtide.llm.bpe import Encoder, byte_characters, encoder
 from logtide.llm.common import slices
 from logtide.llm.transducer import Lexicon, compile_lexicon
 
-LEXICON_WORDS = 65_536
+LEXICON_WORDS = 32_768
 LONGEST_WORD = 64
 
 
 def frequent_words(docs: DataFrame, spec: bytes, words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts, as the tokenizer cuts them.
+    """The most widespread words of all texts, as the tokenizer cuts them.
 
-    Each task counts its texts in a table of at most ``4 * words`` entries.
-    When that is full, the rarer half goes and its highest count is taken from
-    the rest, so a word that is frequent overall is never lost. The result is
-    a list of at most ``words`` words of up to 64 bytes.
+    A word counts once for each run of texts of about 1 MB that holds it. Each
+    task keeps a table of about ``4 * words`` entries. When that is full, the
+    rarer half goes and its highest count is taken from the rest, so a word
+    that is frequent overall is never lost. The result is a list of at most
+    ``words`` words of up to 64 bytes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, counts = encoder(shared.value).split, Counter()
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            for text in batch.column("text").to_pylist():
-                counts.update(split(text or ""))
+        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 20)):
+            counts.update(set().union(*(split(text or "") for text in batch.column("text").to_pylist())))
             if len(counts) > 4 * words:
                 floor = sorted(counts.values())[len(counts) - 2 * words]
                 counts = Counter({word: n - floor for word, n in counts.items() if n > floor})
