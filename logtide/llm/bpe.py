@@ -178,7 +178,7 @@ class Encoder:
             words = ["" if k in long else word for k, word in enumerate(words)]
         # A separator stands for the end of each word; no piece holds one.
         end, between = SEPARATORS[0], SEPARATORS[3]
-        own_pieces = ([word] if word.isalpha() else self.pieces(word) for word in words)
+        own_pieces = ([word] if word.removeprefix(" ").isalpha() else self.pieces(word) for word in words)
         parts = between.join([between.join([*own, end]) for own in own_pieces]).split(between)
         unseen = list(set(parts).difference(self.known, (end,)))
         self.known.update(zip(unseen, self.merger.merge([piece.encode() for piece in unseen])))

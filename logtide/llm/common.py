@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,25 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[
         yield batch.slice(start)
 
 
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word in UTF-8 bytes that begin and end with white space.
+
+    Words are runs without ASCII white space.
+    """
+    dense = (data != 32) & ((data < 9) | (data > 13))
+    starts, ends = np.flatnonzero(dense[1:] & ~dense[:-1]) + 1, np.flatnonzero(dense[:-1] & ~dense[1:]) + 1
+    if not len(starts):
+        return starts, ends, np.zeros(0, np.uint64)
+    begin = np.repeat(np.append(starts, len(data)), np.diff(np.concatenate([[0], ends, [len(data)]])))
+    with np.errstate(over="ignore"):
+        place = np.arange(1, len(data) + 1, dtype=np.uint64) - begin.astype(np.uint64)
+        place *= np.uint64(0x9E3779B97F4A7C15)
+        place = (place ^ place >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1)
+        words = np.add.reduceat(np.where(dense, place * (data + np.uint64(1)), np.uint64(0)), starts)
+        words = (words ^ words >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    return starts, ends, words ^ words >> np.uint64(29)
+
+
 def stage_for_numbering(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder with each row's partition and order, which :func:`number_within` reads."""
     return cut_lineage(df.withColumn(PART, F.spark_partition_id()).withColumn(ROW, F.monotonically_increasing_id()))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.common import PART, ROW, slices, stage_for_numbering
+from logtide.llm.common import PART, ROW, hash_words, slices, stage_for_numbering
 from logtide.llm.components import connected_components
 from logtide.operators.joins import checked_broadcast
 from logtide.session import cut_lineage
@@ -41,20 +41,11 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     one shingle of all of them; one without words has none.
     """
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    dense = (data != 32) & ((data < 9) | (data > 13))
-    starts, ends = np.flatnonzero(dense[1:] & ~dense[:-1]) + 1, np.flatnonzero(dense[:-1] & ~dense[1:]) + 1
+    starts, _, words = hash_words(data)
     first = np.searchsorted(starts, np.cumsum([1] + [len(text) + 1 for text in texts[:-1]]))
     if not len(starts):
         return np.zeros(0, np.uint64), first
     with np.errstate(over="ignore"):
-        place = np.arange(len(data), dtype=np.uint64) - np.repeat(
-            np.append(starts, len(data)), np.diff(np.concatenate([[0], ends, [len(data)]]))
-        ).astype(np.uint64)
-        place = (place + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        place = (place ^ place >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1)
-        words = np.add.reduceat(np.where(dense, place * (data + np.uint64(1)), np.uint64(0)), starts)
-        words = (words ^ words >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
-        words ^= words >> np.uint64(29)
         counts = np.diff(np.append(first, len(words)))
         sizes = np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
         begin = np.cumsum(sizes) - sizes

@@ -16,42 +16,40 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.bpe import Encoder, byte_characters, encoder
-from logtide.llm.common import slices
+from logtide.llm.bpe import Encoder, byte_characters
+from logtide.llm.common import hash_words, slices
 from logtide.llm.transducer import Lexicon, compile_lexicon
 
 LEXICON_WORDS = 32_768
 LONGEST_WORD = 64
 
 
-def frequent_words(docs: DataFrame, spec: bytes, words: int = LEXICON_WORDS) -> list[str]:
-    """The most widespread words of all texts, as the tokenizer cuts them.
+def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
+    """The most frequent words of all texts, at most ``words`` of up to 64 bytes.
 
-    A word counts once for each run of texts of about 1 MB that holds it. Each
-    task keeps a table of about ``4 * words`` entries. When that is full, the
-    rarer half goes and its highest count is taken from the rest, so a word
-    that is frequent overall is never lost. The result is a list of at most
-    ``words`` words of up to 64 bytes.
+    Each task counts its texts about 4 MB at a time and passes on what occurs
+    there at least twice. Its table holds ``8 * words`` entries after each
+    such run; the rarest go first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = encoder(shared.value).split, Counter()
-        for batch in (part for whole in batches for part in slices(whole, "text", 1 << 20)):
-            counts.update(set().union(*(split(text or "") for text in batch.column("text").to_pylist())))
-            if len(counts) > 4 * words:
-                floor = sorted(counts.values())[len(counts) - 2 * words]
-                counts = Counter({word: n - floor for word, n in counts.items() if n > floor})
-        kept = [(word, n) for word, n in counts.most_common(2 * words) if n > 1 and len(word.encode()) <= LONGEST_WORD]
-        for start in range(0, len(kept), 10_000):
-            part = kept[start : start + 10_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([word for word, _ in part], pa.string()), pa.array([n for _, n in part], pa.int64())],
-                ["word", "n"],
-            )
-
-    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(words).select("word").collect()]
+        counts: Counter[bytes] = Counter()
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            text = b"\n".join([b"", *(text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()), b""])
+            starts, ends, hashes = hash_words(np.frombuffer(text, np.uint8))
+            _, first, times = np.unique(hashes, return_index=True, return_counts=True)
+            often = (times > 1) & (ends[first] - starts[first] <= LONGEST_WORD)
+            at = zip(starts[first[often]].tolist(), ends[first[often]].tolist())
+            counts.update(dict(zip((text[start:end] for start, end in at), times[often].tolist())))
+            if len(counts) > 8 * words:
+                counts = Counter(dict(counts.most_common(8 * words)))
+        kept = counts.most_common(2 * words)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([word for word, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"]
+        )
+
+    counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(row["word"]).decode() for row in counted.orderBy(F.desc("n"), "word").limit(words).collect()]
 
 
 @lru_cache(maxsize=2)
@@ -69,9 +67,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, words: int = LEXICON_WORDS) ->
     as empty. The result equals the ``tokenizers`` library's for any ``words``.
     """
     spec = Path(tokenizer).read_bytes()
-    frequent = frequent_words(docs, spec, words)
     own = Encoder(spec)
-    plain = [word for word in frequent if not any(mark in word for mark in own.special)]
+    # Within a line, the space before a word belongs to it.
+    frequent = [f" {word}" for word in frequent_words(docs, words)]
+    plain = [word for word in frequent if own.split(word) == [word] and not any(mark in word for mark in own.special)]
     entries = dict(zip((word.encode() for word in plain), own.merge_words(plain)))
     file = f"lexicon-{uuid.uuid4().hex}.npy"
     path = Path(tempfile.mkdtemp(prefix="lexicon-"), file)
