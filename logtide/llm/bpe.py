@@ -124,7 +124,7 @@ class Encoder:
     through the library itself. ``lexicon`` may look up known words first.
     """
 
-    known_words = 1_200_000
+    known_words = 1_000_000
     long_word = 256
 
     def __init__(self, spec: bytes, lexicon=None):

@@ -27,7 +27,7 @@ LONGEST_WORD = 64
 def frequent_words(docs: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of all texts, at most ``words`` of up to 64 bytes.
 
-    Each task counts its texts about 4 MB at a time and passes on what occurs
+    Each task counts its texts about 2 MB at a time and passes on what occurs
     there at least twice. Its table holds ``8 * words`` entries after each
     such run; the rarest go first.
     """
