@@ -40,7 +40,8 @@ def _verdict(text: Column, v: Column) -> Column:
     text (null when not UTF-8) and its parsed JSON ``v``."""
     # A JSON text whose first non-blank character is "{" is an object when
     # it parses at all.
-    is_object = F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & v.isNotNull(), F.lit(False))
+    is_object = F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & v.isNotNull(), F.lit(False))
+    whole = text.rlike(r'"event_time"[ \t\r\n]*:[ \t\r\n]*[0-9]+[ \t\r\n]*[,}]')
     fields = {
         name: F.when(is_object & (_type_of(_field(v, name)) == "STRING"), F.variant_get(v, f"$.{name}", "string"))
         for name in STRING_FIELDS
@@ -48,9 +49,9 @@ def _verdict(text: Column, v: Column) -> Column:
     et_type = _type_of(_field(v, "event_time"))
     et_text = F.variant_get(v, "$.event_time", "string")
     digits = (
-        F.when((et_type == "STRING") & et_text.rlike("^[0-9]+$"), et_text.try_cast("bigint"))
-        .when(et_type.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$.event_time", "bigint"))
-        .when(et_type.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, "$.event_time", "bigint"))
+        F.when((et_type == "STRING") & et_text.rlike(r"\A[0-9]+\z"), et_text.try_cast("bigint"))
+        .when(whole & et_type.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$.event_time", "bigint"))
+        .when(whole & et_type.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, "$.event_time", "bigint"))
     )
     event_ms = F.when(is_object & (digits >= 0), digits)
     fields_ok = event_ms.isNotNull()
@@ -64,6 +65,19 @@ def _verdict(text: Column, v: Column) -> Column:
     return F.struct(*[c.alias(n) for n, c in fields.items()], event_ms.alias("event_ms"), reason.alias("reason"))
 
 
+def parse_one_value(text: str) -> Column:
+    """The JSON value that ``text`` (a column) consists of, or null.
+
+    The parser stops after the first value and ignores what follows. So the
+    text is parsed as the first element of an array with its own hash as the
+    second, which only stands there if nothing else follows the value. An
+    object that repeats a key is no valid JSON here."""
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
+
+
 def evaluated_here(c: Column) -> Column:
     """``c`` unchanged, but pinned to the projection that computes it.
 
@@ -91,7 +105,7 @@ def parse_ad_events(records: DataFrame) -> DataFrame:
     :func:`evaluated_here`, so filters on its fields run on the result.
     """
     text = F.when(is_well_formed_utf8("payload"), decode_utf8("payload"))
-    df = records.withColumn("_t", text).withColumn("_v", F.try_parse_json("_t"))
+    df = records.withColumn("_t", text).withColumn("_v", evaluated_here(parse_one_value("_t")))
     df = df.withColumn("_p", evaluated_here(_verdict(F.col("_t"), F.col("_v"))))
     out = df.select(
         *[c for c in records.columns],

@@ -108,7 +108,7 @@ def page_reach(ns: Namespace) -> DataFrame:
 
 def distinct_users_per_campaign_approx(ns: Namespace, lg_k: int = 14) -> DataFrame:
     return mapped_events(ns).groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("events"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_approx")
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), lg_k)).alias("users_approx")
     )
 
 
@@ -150,11 +150,10 @@ def dedup_resent(records: DataFrame) -> DataFrame:
     """Collapse byte-identical payloads within a stream: the earliest record
     (smallest pos) of each group and the group's size. A group with a huge
     number of copies is still combined map-side."""
-    first = F.min(F.struct("pos", "txid"))
     return (
         records.groupBy("stream", "payload")
-        .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
-        .select("stream", F.col("_first.pos").alias("pos"), F.col("_first.txid").alias("txid"), "copies", "payload")
+        .agg(F.min("pos").alias("pos"), F.min_by("txid", "pos").alias("txid"), F.count(F.lit(1)).alias("copies"))
+        .select("stream", "pos", "txid", "copies", "payload")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8, is_well_formed_utf8
@@ -58,7 +58,12 @@ def scan_ranges(ns: Namespace, ranges: DataFrame) -> DataFrame:
     until_pos`` (null ``from_pos``: from the beginning), all streams
     together. Equal or reversed bounds give nothing for that stream."""
     small = checked_broadcast(ranges.select("stream", "from_pos", "until_pos"))
-    joined = ns.records().join(small, "stream")
+    # The outermost bounds as plain filters, so that the scan skips what no range needs.
+    low, open_start, high = small.agg(F.min("from_pos"), F.count_if(F.col("from_pos").isNull()), F.max("until_pos")).first()
+    recs = ns.records().where(F.col("pos") <= F.lit(high).cast("bigint"))
+    if low is not None and not open_start:
+        recs = recs.where(F.col("pos") > low)
+    joined = recs.join(small, "stream")
     keep = (F.col("from_pos").isNull() | (F.col("pos") > F.col("from_pos"))) & (F.col("pos") <= F.col("until_pos"))
     # Copies collapse after the range filter, so only records in range shuffle.
     return joined.where(keep).select("stream", "pos", "txid", "payload").distinct()
@@ -79,13 +84,6 @@ def decode_payload(ns: Namespace) -> DataFrame:
     )
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
-    """One row per key: the row that sorts last by ``order``. The key groups
-    are small (for example saves of one reader and stream)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def count_records(ns: Namespace, streams: list[str] | None = None) -> DataFrame:
     """Number of records (distinct ``(stream, pos)``) in the given streams,
     or in the whole namespace; one row with ``n``. Only the key columns are

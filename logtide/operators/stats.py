@@ -15,11 +15,6 @@ from logtide.schema import EPOCH_MS_PREFIXES
 from logtide.sources.namespace import Namespace
 
 
-def _all_stream_names(ns: Namespace) -> DataFrame:
-    names = ns.registry().select("stream").unionByName(ns.records().select("stream"))
-    return names.distinct()
-
-
 def list_streams(ns: Namespace) -> DataFrame:
     """Every stream name in the registry or in the log, whether registered,
     and its number of records."""
@@ -46,12 +41,11 @@ def stream_stats(ns: Namespace) -> DataFrame:
 def stream_endpoints(ns: Namespace) -> DataFrame:
     """Per stream: first and last position and the payload at the last one;
     ``last_pos`` is -1 for a stream without records. Two snapshots of this
-    table bound an incremental read. Minimum, maximum and ``max_by`` do
-    not change when identical copies repeat, so no deduplication shuffle is
-    needed."""
-    agg = ns.records().groupBy("stream").agg(
-        F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"), F.max_by("payload", "pos").alias("last_payload")
-    )
+    table bound an incremental read. The positions are aggregated alone, and
+    then one payload per stream is fetched."""
+    ends = ns.records().groupBy("stream").agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
+    last = ns.records().select("stream", F.col("pos").alias("last_pos"), F.col("payload").alias("last_payload"))
+    agg = ends.join(last, ["stream", "last_pos"]).dropDuplicates(["stream"])
     names = ns.registry().select("stream")
     return agg.join(names, "stream", "full").select(
         "stream", "first_pos", F.coalesce("last_pos", F.lit(-1)).cast("bigint").alias("last_pos"), "last_payload"

@@ -10,9 +10,10 @@ runs a whole stream or the whole input in one task.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logtide.functions.adevents import AD_TYPES, EVENT_TYPES, canonical_event_text
 from logtide.functions.ids import choose, pick, uuid_from
@@ -175,9 +176,9 @@ def write_chunked(ns: Namespace, path: str, max_records: int) -> DataFrame:
         "chunk", F.floor(F.col("r") / max_records).cast("bigint")
     )
     numbered = cut_lineage(numbered)
-    numbered.select("pos", "txid", "payload", "stream", "chunk").repartition("stream", "chunk").write.mode(
-        "overwrite"
-    ).partitionBy("stream", "chunk").parquet(path)
+    numbered.select("pos", "txid", "payload", "stream", "chunk").repartition(
+        "stream", "chunk"
+    ).sortWithinPartitions("stream", "chunk", "pos").write.mode("overwrite").partitionBy("stream", "chunk").parquet(path)
     return numbered.groupBy("stream", "chunk").agg(
         F.min("pos").alias("first_pos"),
         F.max("pos").alias("last_pos"),
@@ -228,14 +229,15 @@ def gen_ad_events(
     n_pages: int = 100,
     n_users: int = 100,
     ip_address: str = "1.2.3.4",
+    seconds: int = 1,
 ) -> DataFrame:
-    """One second of evenly spaced events: period p = 10^9 div rate ns,
-    event k = 1 .. 10^9 div p at ``start_ms + (k * p) div 10^6``. Ad, page,
+    """``seconds`` (by default one) of evenly spaced events: period p = 10^9 div rate ns,
+    event k = 1 .. seconds * 10^9 div p at ``start_ms + (k * p) div 10^6``. Ad, page,
     user, ad type and event type are uniform and independent."""
     if not 1 <= rate <= 10**9:
         raise ValueError("rate must be between 1 and 10^9")
     period = 10**9 // rate
-    count = 10**9 // period
+    count = seconds * 10**9 // period
     k = F.col("id")
     ev = spark.range(1, count + 1).select(
         k.alias("k"),
@@ -250,12 +252,14 @@ def gen_ad_events(
     return ev.withColumn("text", text)
 
 
-def ad_event_load(ns: Namespace, rate: int, start_ms: int, seed: int = 0) -> DataFrame:
-    """Generate campaigns, ads and one second of events; publish the 1,000
+def ad_event_load(ns: Namespace, rate: int, start_ms: int, seed: int | None = None) -> DataFrame:
+    """Generate new campaigns, ads and one second of events; publish the 1,000
     (campaign, ad) pairs as the campaign lookup (replacing only that table);
     spread the events round robin over the registry's streams in ascending
-    name order and append them with txid = write time."""
+    name order and append them with txid = write time. Every load has ids of its
+    own unless ``seed`` repeats those of an earlier one."""
     spark = ns.spark
+    seed = random.SystemRandom().getrandbits(31) if seed is None else seed
     pairs = gen_campaign_ads(spark, seed=seed)
     publish_table(pairs.select("campaign_id", "ad_id"), ns.overlay_path("campaign_lookup"))
     reg = ns.registry().select("stream")
@@ -278,6 +282,3 @@ def ad_event_load(ns: Namespace, rate: int, start_ms: int, seed: int = 0) -> Dat
     rows = cut_lineage(rows)
     append_records(ns, text_records(rows))
     return rows.select("k", "stream", "event_time", "text")
-
-
-LOOKUP_SCHEMA = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("ad_id", T.StringType())])

@@ -130,7 +130,7 @@ def batch_payload_count(
     records_per_partition: int | None = None,
     partitions: int | None = None,
     first_txid: int | None = None,
-    echo: bool = False,
+    echo: bool = True,
 ) -> DataFrame:
     """How often each whole decoded payload of ``stream`` occurs, with the
     stream's record count.
@@ -164,7 +164,7 @@ def encode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_decode_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every upload; files that do not decode go to the
+    """Check every upload; files that do not decode go, body included, to the
     ``uploads_quarantine`` table, and the upload rows of the files that do
     are passed on in ``uploads_ready`` for appending. The checks are
     materialised once, so both tables and the result agree."""
@@ -172,7 +172,8 @@ def upload_decode_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ns = _scratch(spark, tables_dir, "upload-check")
     checked = publish_table(upl.validate_uploads(ns.uploads()), ns.overlay_path("upload_checks"))
-    checked.where(~F.col("valid")).write.parquet(ns.overlay_path("uploads_quarantine"))
+    bad = ns.uploads().join(checked.where(~F.col("valid")).select("file_id"), "file_id", "left_semi")
+    bad.write.parquet(ns.overlay_path("uploads_quarantine"))
     ready = ns.uploads().join(checked.where(F.col("valid")).select("file_id"), "file_id", "left_semi")
     ready.write.parquet(ns.overlay_path("uploads_ready"))
     return checked
@@ -228,7 +229,7 @@ def ad_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     parsed = cut_lineage(ad.ingest(ad.ad_event_records(ns)).drop("event_ms"))
     parsed.where(F.col("valid")).write.mode("overwrite").parquet(ns.overlay_path("ad_events"))
-    parsed.where(~F.col("valid")).select("stream", "pos", "txid", "reason").write.mode("overwrite").parquet(
+    parsed.where(~F.col("valid")).select("stream", "pos", "txid", "payload", "reason").write.mode("overwrite").parquet(
         ns.overlay_path("ad_events_quarantine")
     )
     return parsed
@@ -256,12 +257,8 @@ def campaign_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ns = _scratch(spark, tables_dir, "daily")
     report = ad.campaign_daily_report(ns)
     path = ns.overlay_path("campaign_daily_report")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        report.write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day").parquet(path)
     back = spark.read.parquet(path)
     return back.select("campaign_id", "day", "events", "views", "clicks", "purchases", "users")
 

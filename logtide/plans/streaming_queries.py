@@ -65,7 +65,7 @@ def live_batch_word_counts(spark: SparkSession, tables_dir: str, reader=None, at
     return sj.read_batch_word_counts(spark, out).select("batch_id", "word", "n")
 
 
-def tail_stream(spark: SparkSession, tables_dir: str, stream: str = TEXT_STREAM, from_txid: int = 130) -> DataFrame:
+def tail_stream(spark: SparkSession, tables_dir: str, stream: str = TEXT_STREAM, from_txid: int = 0) -> DataFrame:
     ns, out, ckpt = _setup(spark, tables_dir, "tail")
     sj.tail_to_table(ns, stream, from_txid, out, ckpt, available_now=True)
     return sj.read_tail_table(spark, out).select("pos", "txid", "payload")

@@ -1,8 +1,8 @@
 """Writes to a namespace: record appends, registry entries, published tables.
 
-Appends add Parquet files to ``<write_root>/log_records`` partitioned by
-stream, one committed Spark job per append: readers see all of an append or
-none of it. One writer per stream at a time is assumed (there is no lock);
+Appends add Parquet files to ``<write_root>/log_records_appended``, one
+committed Spark job per append. A reader that lists the folder while the job
+commits may see part of it. One writer per stream at a time is assumed (there is no lock);
 two writers appending to the same stream concurrently could pick the same
 positions. Rows to append are materialised before the write, so the
 returned DataFrame does not change when the log grows.
@@ -38,10 +38,10 @@ def append_records(ns: Namespace, records: DataFrame, max_records_per_file: int
     """Append rows ``(pos, txid, payload, stream)`` to the log and register
     any stream that is not yet in the registry."""
     out = records.select("pos", "txid", "payload", "stream")
-    writer = out.write.mode("append").partitionBy("stream")
+    writer = out.sortWithinPartitions("stream", "pos").write.mode("append")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(ns.overlay_path("log_records"))
+    writer.parquet(ns.appended_path("log_records"))
     register_streams(ns, out.select("stream").distinct())
 
 
@@ -51,7 +51,7 @@ def register_streams(ns: Namespace, names: DataFrame) -> DataFrame:
     new = names.select("stream").distinct().join(ns.registry().select("stream"), "stream", "left_anti")
     new = cut_lineage(new.select("stream", F.lit(None).cast("timestamp").alias("created_at")))
     if not new.isEmpty():
-        new.write.mode("append").parquet(ns.overlay_path("log_streams"))
+        new.write.mode("append").parquet(ns.appended_path("log_streams"))
     return new
 
 
@@ -83,10 +83,6 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    return cut_lineage(df)
-
-
 class TxidRegression(ValueError):
     """New txids would be lower than txids already in the stream."""
 

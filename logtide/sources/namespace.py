@@ -28,7 +28,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logtide import schema as S
 from logtide.session import is_directory, make_dirs, path_exists, work_dir
@@ -80,15 +79,14 @@ class Namespace:
     def overlay_path(self, table: str) -> str:
         return f"{self.write_root}/{table}"
 
+    def appended_path(self, table: str) -> str:
+        """The folder that appends to ``table`` go to: one of their own, so
+        that they never change how the files already there are read."""
+        return f"{self.write_root}/{table}_appended"
+
     def _paths(self, table: str) -> list[str]:
-        paths = []
-        base = self.base_path(table)
-        if base:
-            paths.append(base)
-        extra = self.overlay_path(table)
-        if extra != base and path_exists(self.spark, extra):
-            paths.append(extra)
-        return paths
+        found = [self.base_path(table), self.overlay_path(table), self.appended_path(table)]
+        return [path for path in dict.fromkeys(found) if path and path_exists(self.spark, path)]
 
     # ------------------------------------------------------------------ reads
     def table(self, table: str) -> DataFrame:
@@ -161,13 +159,11 @@ class Namespace:
             else:
                 escaped = _glob_escape(base[:-1]) + "[" + _glob_escape(base[-1]) + "]"
                 paths.append(escaped)
-        extra = self.overlay_path(table)
+        appended = self.appended_path(table)
         if self.overlay:
-            make_dirs(self.spark, extra)
-            paths.append(extra)
-        elif extra != base and path_exists(self.spark, extra):
-            paths.append(extra)
-        return paths
+            make_dirs(self.spark, appended)
+        extra = self.overlay_path(table)
+        return paths + [path for path in (extra, appended) if path != base and path_exists(self.spark, path)]
 
     def read_records_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The log table read as a stream: every file present, then new files."""
@@ -178,11 +174,3 @@ class Namespace:
                 reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
             frames.append(reader.parquet(p))
         return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def empty_records(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], S.RECORD_SCHEMA)
-
-
-def long_lit(value: int | None):
-    return F.lit(value).cast(T.LongType())

@@ -9,7 +9,7 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -147,7 +147,7 @@ def stream_word_count(
     def committed_before(batch_id: int) -> int:
         if not path_exists(spark, counts_dir):
             return 0
-        seen = spark.read.parquet(counts_dir).where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0]
+        seen = spark.read.parquet(counts_dir).where(F.col("batch_id") < batch_id).agg(F.max("n")).first()[0]
         return int(seen or 0)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -159,9 +159,12 @@ def stream_word_count(
         counts = count_words(texts, ["batch_no"])
         counts.write.mode("overwrite").parquet(_batch_dir(out + "/counts", batch_id))
         n = numbered.count()
-        spark.createDataFrame([(n,)], "n bigint").write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+        spark.createDataFrame([(base + n,)], "n bigint").write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
         if echo:
-            counts.orderBy("batch_no", F.col("n").desc(), "word").show(10, truncate=False)
+            rank = F.row_number().over(Window.partitionBy("batch_no").orderBy(F.desc("n"), "word"))
+            top = counts.withColumn("rank", rank).where("rank <= 10").orderBy("batch_no", "rank")
+            for row in top.toLocalIterator():
+                print(f"batch {row['batch_no']}: ({row['word']},{row['n']})")
 
     src = tail_stream(ns, stream, from_txid)
     writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -221,20 +224,14 @@ def campaign_window_counts(
     checkpoint: str,
     interval: str | None = None,
     available_now: bool = False,
-    late_horizon: str | None = None,
 ) -> StreamingQuery:
     """Views per campaign and 10-second event-time window, kept in streaming
     state and emitted as updates. The campaign lookup is loaded once per run.
 
-    By default a late event updates its own window however late it is, so
-    every window stays in state. ``late_horizon`` (for example
-    ``"1 hour"``) sets a watermark on event time instead: windows that end
-    more than that before the newest event are finished and leave the
-    state, and events later than that are no longer counted."""
+    A late event updates its own window however late it is, so every window
+    stays in state."""
     lookup = checked_broadcast(ad_campaigns(ns.campaign_ads()))
     events = _ad_event_stream(ns)
-    if late_horizon:
-        events = events.withWatermark("event_time", late_horizon)
     counts = window_views(events, lookup)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -257,19 +254,14 @@ def active_users_per_minute(
     lg_k: int = 14,
     interval: str | None = None,
     available_now: bool = False,
-    late_horizon: str | None = None,
 ) -> StreamingQuery:
     """Events and a distinct-user sketch per minute of event time, kept in
     streaming state; the sketch merges across micro-batches and is
     aggregated partially before the shuffle, so a busy minute is spread
-    over many tasks. Late events count however late they are unless
-    ``late_horizon`` sets an event-time watermark, after which finished
-    minutes leave the state."""
+    over many tasks. Late events count however late they are."""
     ev = _ad_event_stream(ns).where(F.col("valid"))
-    if late_horizon:
-        ev = ev.withWatermark("event_time", late_horizon)
     agg = ev.groupBy(F.window("event_time", "1 minute").alias("_w")).agg(
-        F.count(F.lit(1)).alias("n_events"), F.hll_sketch_agg("user_id", lg_k).alias("sketch")
+        F.count(F.lit(1)).alias("n_events"), F.hll_sketch_agg(F.xxhash64("user_id"), lg_k).alias("sketch")
     ).select(F.col("_w.start").alias("minute"), "n_events", "sketch")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -315,22 +307,16 @@ def user_sessions(
     out: str,
     checkpoint: str,
     gap_ms: int = 1_800_000,
-    copy_horizon: str = "1 hour",
     interval: str | None = None,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Sessions of every user's valid ad events. Export copies of a record
-    are collapsed within ``copy_horizon`` of write time (bounded state);
-    resent events are separate records and count. Each micro-batch writes
+    are collapsed however far apart they arrive; resent events are separate
+    records and count. Each micro-batch writes
     the full session list of the users it touched to its own folder."""
     recs = records_stream(ns, max_files_per_trigger).where(F.col("stream").startswith(AD_EVENT_PREFIX))
-    once = (
-        recs.withColumn("write_time", F.timestamp_millis("txid"))
-        .withWatermark("write_time", copy_horizon)
-        .dropDuplicatesWithinWatermark(["stream", "pos"])
-    )
-    events = ingest(once.drop("write_time")).where(F.col("valid"))
+    events = ingest(recs.dropDuplicates(["stream", "pos"])).where(F.col("valid"))
     sessions = sessionize(events.select("user_id", "event_ms", (F.col("event_type") == "view").alias("is_view")), gap_ms)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -34,15 +34,13 @@ RESEND_STATE = "seen binary"
 SESSION_OUTPUT = "user_id string, start_ms bigint, end_ms bigint, n_events bigint, views bigint"
 SESSION_STATE = "sessions binary"
 
-_NO_TXID = np.iinfo(np.int64).min
-
 # The state functions need only numpy and pandas on the executors; shipping
 # them by value spares installing this package on every worker.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _pack_seen(payloads, max_txid: np.ndarray, last_pos: np.ndarray) -> bytes:
-    table = pa.table({"payload": pa.array(list(payloads), pa.binary()), "max_txid": max_txid, "last_pos": last_pos})
+def _pack_seen(seen: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(seen, preserve_index=False)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table)
@@ -53,88 +51,54 @@ def _unpack_seen(blob: bytes) -> pd.DataFrame:
     return pa.ipc.open_stream(blob).read_all().to_pandas()
 
 
-_NO_SEEN = pd.DataFrame({"payload": pd.Series([], dtype=object), "max_txid": np.array([], np.int64), "last_pos": np.array([], np.int64)})
-
-
-def _resend_step(window_ms: int):
+def _resend_step(window_ms: int, memory_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("pos")
-        seen = _unpack_seen(state.get[0]) if state.exists else _NO_SEEN
-        codes, payloads = pd.factorize(pd.concat([seen["payload"], rows["payload"]], ignore_index=True))
-        n_seen = len(seen)
-        seen_txid = np.full(len(payloads), _NO_TXID, dtype=np.int64)
-        seen_pos = np.full(len(payloads), _NO_TXID, dtype=np.int64)
-        seen_txid[codes[:n_seen]] = seen["max_txid"].to_numpy(np.int64)
-        seen_pos[codes[:n_seen]] = seen["last_pos"].to_numpy(np.int64)
-
-        pid = codes[n_seen:]
-        pos = rows["pos"].to_numpy(np.int64)
-        # Positions at or before the last handled one of the same payload are
-        # copies of records already decided (the log only appends).
-        fresh = pos > seen_pos[pid]
-        order = np.lexsort((pos[fresh], pid[fresh]))
-        pid, pos = pid[fresh][order], pos[fresh][order]
-        txid = rows["txid"].to_numpy(np.int64)[fresh][order]
-
-        out = None
-        if len(pid):
-            # Largest txid among earlier records of the same payload, the
-            # state's included: a running max that restarts at each payload.
-            running = pd.Series(txid).groupby(pid).cummax().to_numpy()
-            first = np.r_[True, pid[1:] != pid[:-1]]
-            earlier = np.maximum(np.where(first, _NO_TXID, np.r_[_NO_TXID, running[:-1]]), seen_txid[pid])
-            keep = earlier < txid - window_ms
-            out = pd.DataFrame({"stream": key[0], "pos": pos[keep], "txid": txid[keep]})
-            np.maximum.at(seen_txid, pid, txid)
-            np.maximum.at(seen_pos, pid, pos)
-
-        # Keep only payloads whose newest copy is within the window of the
-        # watermark.
-        live = seen_txid + window_ms > state.getCurrentWatermarkMs()
-        live &= seen_txid != _NO_TXID
-        if live.any():
-            state.update((_pack_seen(payloads[live], seen_txid[live], seen_pos[live]),))
-            state.setTimeoutTimestamp(int(seen_txid[live].max()) + window_ms)
+        rows = pd.concat(list(batches), ignore_index=True)[["digest", "pos", "txid"]].drop_duplicates("pos")
+        if state.exists:
+            seen = _unpack_seen(state.get[0])
+            rows = pd.concat([seen, rows[~rows["pos"].isin(seen["pos"])]], ignore_index=True)
+            new = np.arange(len(rows)) >= len(seen)
         else:
-            state.remove()
-        if out is not None and len(out):
-            yield out
+            new = np.ones(len(rows), dtype=bool)
+        order = np.lexsort((rows["pos"].to_numpy(), pd.factorize(rows["digest"])[0]))
+        rows, new = rows.iloc[order], new[order]
+
+        # Largest txid among the records of the same payload at smaller positions.
+        same = rows["digest"]
+        earlier = rows.groupby(same, sort=False)["txid"].cummax().groupby(same, sort=False).shift()
+        keep = new & ~(earlier >= rows["txid"] - window_ms).to_numpy()
+        state.update((_pack_seen(rows[rows["txid"] > rows["txid"].max() - memory_ms]),))
+        if keep.any():
+            yield pd.DataFrame({"stream": key[0], "pos": rows["pos"][keep], "txid": rows["txid"][keep]})
 
     return step
 
 
 def drop_resends(
-    records: DataFrame, window_ms: int = 600_000, watermark_delay: str = "1 minute", buckets: int = 64
+    records: DataFrame, window_ms: int = 600_000, memory_ms: int = 86_400_000, buckets: int = 64
 ) -> DataFrame:
     """Records (a stream of ``stream, pos, txid, payload``) that are not
     resends: a record is a resend when an earlier record of its stream
     (smaller ``pos``) has a byte-equal payload and a txid of at least its
     own txid minus ``window_ms``. Txids are epoch milliseconds.
 
-    State is keyed by stream and a hash bucket of the payload, so a hot
-    stream spreads over ``buckets`` keys and each key is handled in one
-    vectorised pass; payloads are still compared in full. Copies of a record
-    (rows equal in ``(stream, pos)``) count once. ``watermark_delay`` is how
-    far behind the newest txid a record may arrive and still find the state
-    of its payload; within a micro-batch every record sees every earlier
-    copy regardless."""
-    keyed = records.select(
+    Copies of a record (rows equal in ``(stream, pos)``) count once, however
+    far apart they arrive. State is keyed by stream and a bucket of the
+    payload's SHA-256 digest, so a hot stream spreads over ``buckets`` keys,
+    and holds 48 bytes for each record of the last ``memory_ms`` before the
+    newest one of the same key. No other stream's progress matters and no
+    record is ever lost: one that arrives later than that is compared with
+    what is still held, so at worst a resend of such age passes."""
+    once = records.dropDuplicates(["stream", "pos"])
+    keyed = once.select(
         "stream",
         F.pmod(F.xxhash64("payload"), F.lit(buckets)).alias("bucket"),
         "pos",
         "txid",
-        "payload",
-        F.timestamp_millis("txid").alias("write_time"),
+        F.unhex(F.sha2("payload", 256)).alias("digest"),
     )
-    return (
-        keyed.withWatermark("write_time", watermark_delay)
-        .groupBy("stream", "bucket")
-        .applyInPandasWithState(
-            _resend_step(window_ms), RESEND_OUTPUT, RESEND_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    return keyed.groupBy("stream", "bucket").applyInPandasWithState(
+        _resend_step(window_ms, memory_ms), RESEND_OUTPUT, RESEND_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 

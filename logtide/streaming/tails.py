@@ -35,8 +35,8 @@ def saved_start_positions(ns: Namespace, reader, at, path: str) -> DataFrame:
     once at ``path`` beside the checkpoint and reused on every restart, so a
     restart never recomputes them against a grown log."""
     spark = ns.spark
-    if not path_exists(spark, path):
-        cursor_as_of(ns.cursors(), reader, at).select("stream", "last_pos").write.parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):  # a run that broke off may have left a part
+        cursor_as_of(ns.cursors(), reader, at).select("stream", "last_pos").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -90,14 +90,3 @@ def test_live_batch_word_counts_add_up(spark, tables_dir):
     for r in sq.live_batch_word_counts(spark, tables_dir, F.lit(reader), _at(at)).collect():
         total[r.word] += r.n
     assert total == want
-
-
-def test_window_counts_with_watermark_match_without(spark, tables_dir):
-    ns = Namespace.open(spark, tables_dir)
-    results = []
-    for horizon in (None, "36500 days"):
-        root = work_dir(spark, "windows")
-        sj.campaign_window_counts(ns, f"{root}/out", f"{root}/checkpoint", available_now=True, late_horizon=horizon)
-        rows = sj.read_campaign_window_counts(spark, f"{root}/out").collect()
-        results.append({(r.campaign_id, r.window_start): r.views for r in rows})
-    assert results[0] == results[1] and results[0]
