@@ -229,9 +229,9 @@ def ad_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     parsed = cut_lineage(ad.ingest(ad.ad_event_records(ns)).drop("event_ms"))
     parsed.where(F.col("valid")).write.mode("overwrite").parquet(ns.overlay_path("ad_events"))
-    parsed.where(~F.col("valid")).select("stream", "pos", "txid", "payload", "reason").write.mode("overwrite").parquet(
-        ns.overlay_path("ad_events_quarantine")
-    )
+    bad = parsed.where(~F.col("valid")).select("stream", "pos", "reason")
+    bad = ad.ad_event_records(ns).join(bad, ["stream", "pos"]).select("stream", "pos", "txid", "payload", "reason")
+    bad.write.mode("overwrite").parquet(ns.overlay_path("ad_events_quarantine"))
     return parsed
 
 
