@@ -179,3 +179,26 @@ def window_views(events: DataFrame, lookup: DataFrame, width_ms: int = 10_000) -
     window = F.window("event_time", f"{width_ms} milliseconds")
     counts = views.groupBy("campaign_id", window.alias("_w")).agg(F.count(F.lit(1)).alias("views"))
     return counts.select("campaign_id", F.col("_w.start").alias("window_start"), "views")
+
+
+def credited_clicks(ns: Namespace) -> DataFrame:
+    """Each purchase with the latest earlier click of the same user on an ad of the same campaign.
+
+    An as-of join in one shuffle: purchases and clicks of a user and campaign
+    are ordered by event time together, and a purchase takes the last click
+    before its own time. Of several clicks at that time, the first by stream
+    and position counts. Purchases of ads without a campaign have no click."""
+    lookup = checked_broadcast(ad_campaigns(ns.campaign_ads()))
+    events = valid_events(ns).where(F.col("event_type").isin("purchase", "click")).join(lookup, "ad_id", "left")
+    is_click = F.col("event_type") == "click"
+    click = F.struct("stream", "pos", "ad_id", "event_time")
+    keys = ["user_id", "campaign_id", "event_ms"]
+    clicks = events.where(is_click & F.col("campaign_id").isNotNull()).groupBy(*keys).agg(F.min(click).alias("_click"))
+    purchases = events.where(~is_click).select(*keys, "stream", "pos", F.col("event_time").alias("purchase_time"))
+    before = Window.partitionBy("user_id", "campaign_id").orderBy("event_ms").rangeBetween(Window.unboundedPreceding, -1)
+    joined = purchases.unionByName(clicks, allowMissingColumns=True)
+    joined = joined.withColumn("_last", F.last("_click", ignorenulls=True).over(before)).where(F.col("stream").isNotNull())
+    names = {"stream": "click_stream", "pos": "click_pos", "ad_id": "click_ad_id", "event_time": "click_time"}
+    return joined.select(
+        "stream", "pos", "user_id", "campaign_id", "purchase_time", *(F.col("_last")[a].alias(b) for a, b in names.items())
+    )

@@ -17,6 +17,7 @@ from logtide.operators import adevents as ad
 from logtide.operators import cursors as cur
 from logtide.operators import lexicon as lex
 from logtide.operators import records as rec
+from logtide.operators import retention
 from logtide.operators import stats
 from logtide.operators import uploads as upl
 from logtide.operators import words as wd
@@ -359,3 +360,14 @@ def ad_event_load_job(
     spark: SparkSession, tables_dir: str, rate: int = 3000, start_ms: int = 1_772_409_600_000
 ) -> DataFrame:
     return jobs.ad_event_load(_scratch(spark, tables_dir, "load"), rate, start_ms)
+
+
+def stream_retention_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop each stream's records before its truncation mark, and report what went."""
+    ns = _scratch(spark, tables_dir, "trim")
+    return retention.trim_log(ns, ns.overlay_path("trimmed/log_records"))
+
+
+def ad_event_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit each purchase to the user's latest earlier click in the same campaign."""
+    return ad.credited_clicks(_ns(spark, tables_dir))

@@ -24,6 +24,15 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
+TRUNCATION_SCHEMA = T.StructType(
+    [
+        T.StructField("mark_id", T.LongType()),
+        T.StructField("stream", T.StringType()),
+        T.StructField("truncate_txid", T.LongType()),
+        T.StructField("saved_at", T.TimestampType()),
+    ]
+)
+
 CURSOR_SCHEMA = T.StructType(
     [
         T.StructField("reader", T.StringType()),

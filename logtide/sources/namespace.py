@@ -36,6 +36,7 @@ TABLE_SCHEMAS = {
     "log_records": S.RECORD_SCHEMA,
     "log_streams": S.REGISTRY_SCHEMA,
     "reader_cursors": S.CURSOR_SCHEMA,
+    "stream_truncations": S.TRUNCATION_SCHEMA,
     "campaign_ads": S.CAMPAIGN_ADS_SCHEMA,
     "text_uploads": S.UPLOAD_SCHEMA,
     "lexicon": S.LEXICON_SCHEMA,

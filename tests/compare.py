@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["log_records", "log_streams", "reader_cursors", "campaign_ads", "text_uploads", "lexicon"]
+TABLES = ["log_records", "log_streams", "reader_cursors", "stream_truncations", "campaign_ads", "text_uploads", "lexicon"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

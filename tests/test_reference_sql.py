@@ -15,6 +15,8 @@ from logtide.plans import streaming_queries as sq
 
 QUERIES = {
     "scan_stream": q.scan_stream,
+    "stream_retention_trim": q.stream_retention_trim,
+    "ad_event_attribution": q.ad_event_attribution,
     "scan_from_txid": q.scan_from_txid,
     "scan_ranges": q.scan_ranges,
     "list_streams": q.list_streams,
