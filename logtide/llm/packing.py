@@ -52,10 +52,25 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Plan sequences for ``counts`` (pieces per length, 1 to ``capacity``).
+Plan = list[tuple[int, int, int, int, int]]
 
-    Returns rows ``(length, first, each, sequence, offset)``: from number
+
+def plan_packing(counts: dict[int, int], capacity: int) -> Plan:
+    """The plan with the fewest sequences for ``counts`` (pieces per length, 1 to ``capacity``).
+
+    Complements of up to three pieces waste nothing, but may use up the short
+    pieces that best fit needs later. So the plan is also made with complements
+    of fewer pieces; on a tie, more pieces win. See
+    :func:`plan_with_complements` for the rows.
+    """
+    plans = (plan_with_complements(counts, capacity, most) for most in (3, 2, 1))
+    return min(plans, key=lambda plan: plan[0])[1]
+
+
+def plan_with_complements(counts: dict[int, int], capacity: int, most_pieces: int) -> tuple[int, Plan]:
+    """Plan sequences with exact complements of at most ``most_pieces`` pieces, then best fit.
+
+    Returns their number and rows ``(length, first, each, sequence, offset)``: from number
     ``first`` of its length on, pieces go ``each`` to a sequence, from
     ``sequence`` on, the first at ``offset``. A row holds until the next one
     of its length. Every step uses up a length or a kind of gap, so the
@@ -75,14 +90,18 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
         left[length] -= each * bins
 
     def complement(gap: int) -> tuple[int, ...] | None:
-        """One, two or three available lengths with the sum ``gap``, the largest first."""
-        if left[gap]:
+        """Up to ``most_pieces`` available lengths with the sum ``gap``, the largest first."""
+        if left[gap] and most_pieces:
             return (gap,)
+        if most_pieces < 2:
+            return None
         some, twice = left[: gap + 1] > 0, left[: gap + 1] > 1
         pairs = np.flatnonzero(some & some[::-1])
         pairs = pairs[(2 * pairs > gap) | ((2 * pairs == gap) & twice[pairs])]
         if len(pairs):
             return int(pairs[-1]), gap - int(pairs[-1])
+        if most_pieces < 3:
+            return None
         for most in np.flatnonzero(some)[::-1].tolist():
             rest = gap - most
             if 3 * most < gap:
@@ -116,7 +135,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
     for longest in range(capacity, 0, -1):
         while left[longest]:
-            gap = next((gap for gap in range(longest, capacity) if gaps.get(gap)), None)
+            gap = next((gap for gap in range(longest, capacity + 1) if gaps.get(gap)), None)
             if gap is None:
                 gap, bins = capacity, -(-int(left[longest]) // (capacity // longest))
                 sequence = sequences
@@ -129,9 +148,8 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
             if gap > each * longest:
                 gaps.setdefault(gap - each * longest, []).append((sequence, filled))
             if bins > filled:
-                if gap < capacity or left[longest]:
-                    gaps.setdefault(gap, []).append((sequence + filled, bins - filled))
-    return rows
+                gaps.setdefault(gap, []).append((sequence + filled, bins - filled))
+    return sequences, rows
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
