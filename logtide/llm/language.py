@@ -29,7 +29,10 @@ def ngrams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarra
     itself with both neighbours. All that is no letter counts as one boundary.
     """
     data = np.frombuffer(("\n" + "\n".join(texts) + "\n").encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(data < 0x10000, letters[data & 0xFFFF], data)
+    codes = letters[np.minimum(data, 0xFFFF)]
+    if (beyond := data > 0xFFFF).any():
+        own, at = np.unique(data[beyond], return_inverse=True)
+        codes[beyond] = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, own)], np.uint32)[at]
     at = np.flatnonzero(codes)
     before, own, after = codes[at - 1], codes[at], codes[at + 1]
     with np.errstate(over="ignore"):
