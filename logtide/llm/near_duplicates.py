@@ -87,7 +87,7 @@ def least_matches(compared: int, threshold: float = THRESHOLD, tolerance: float
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, words, signature``; ``key`` is equal for equal word sequences and null without words."""
+    """``doc_id, text_hash, key, words, signature``; ``key`` is equal for equal word sequences and null without words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -99,12 +99,13 @@ def sketch(docs: DataFrame) -> DataFrame:
                 marked = signatures(runs, begin[some])
                 for k, key, mark in zip(some.tolist(), text_keys(runs, begin[some]), marked):
                     keys[k], marks[k] = key, mark.tobytes()
-            columns = [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sizes), pa.array(marks, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "words", "signature"])
+            own = [batch.column("doc_id"), batch.column("text_hash")]
+            columns = [*own, pa.array(keys, pa.binary()), pa.array(sizes), pa.array(marks, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "key", "words", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, key binary, words long, signature binary"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    schema = f"doc_id {kind}, text_hash long, key binary, words long, signature binary"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(describe, schema)
 
 
 def text_keys(runs: np.ndarray, begin: np.ndarray) -> list[bytes]:
@@ -265,7 +266,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(
             F.min(ROW).alias("node"),
             F.count(F.lit(1)).alias("copies"),
-            F.min("doc_id").alias("doc_id"),
+            F.min("doc_id").alias("least_id"),
+            F.first("doc_id").alias("doc_id"),
+            F.first("text_hash").alias("text_hash"),
             F.first("words").alias("words"),
             F.first("signature").alias("signature"),
         )
@@ -282,7 +285,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = cut_lineage(texts.drop("signature").join(groups, "node"))
     found = checked_broadcast(members.withColumnRenamed("doc_id", "_member"))
-    with_text = docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("_member")))
+    # By the text's hash too: many different rows may share a doc_id, or have none.
+    with_text = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+        found, ["text_hash"]
+    ).filter(F.col("doc_id").eqNullSafe(F.col("_member")))
     # A doc_id may stand for several rows with the same text; one of them is enough.
     sets = cut_lineage(shingle_sets(with_text).dropDuplicates(["node"]))
     weighed = sets.withColumn("size", F.octet_length("shingles") / 8)
@@ -291,7 +297,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = connected_components(exact.filter("b is not null").select("a", "b"))
     links = exact.filter("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("links"))
     known = (
-        texts.select("key", "node", "copies", F.col("doc_id").alias("first_id"))
+        texts.select("key", "node", "copies", F.col("least_id").alias("first_id"))
         .join(classes, "node", "left")
         .join(links, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
