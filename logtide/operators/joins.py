@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.session import hold
+
 # Rows a broadcast side may hold. Lookup tables (campaign ads, lexicon,
 # cursors, per-block summaries) stay far below this; beyond it the join is
 # left to the planner (sort-merge, with AQE skew splitting).
@@ -16,6 +18,7 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     rows, else ``df`` unchanged. The side is cached so the count and the
     join read it once."""
     cached = df.persist()
+    hold(cached)
     if cached.count() <= max_rows:
         return F.broadcast(cached)
     return cached

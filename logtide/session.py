@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,6 +89,37 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return make_dirs(spark, f"{base}/logtide-{name}-{uuid.uuid4().hex[:12]}")
 
 
+_held: ContextVar[list[str | DataFrame] | None] = ContextVar("held", default=None)
+
+
+def hold(made: str | DataFrame) -> None:
+    """Note a staged folder or cached table for :func:`release_after`, if one is open."""
+    held = _held.get()
+    if held is not None:
+        held.append(made)
+
+
+@contextmanager
+def release_after(spark: SparkSession) -> Iterator[None]:
+    """Drop the staged tables and cached join sides that the block makes when it ends.
+
+    For steps that repeat in a long-running job. What the block computes must
+    be written before it ends, because its DataFrames can't be read later.
+    """
+    held: list[str | DataFrame] = []
+    token = _held.set(held)
+    try:
+        yield
+    finally:
+        _held.reset(token)
+        for made in held:
+            if isinstance(made, str):
+                fs, path = _hadoop_path(spark, made)
+                fs.delete(path, True)
+            else:
+                made.unpersist()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder
     and return that table.
@@ -97,6 +131,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     scans prune its columns.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark, 'stage')}/data"
+    folder = work_dir(spark, "stage")
+    hold(folder)
+    path = f"{folder}/data"
     df.write.parquet(path)
     return spark.read.parquet(path)

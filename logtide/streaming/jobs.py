@@ -19,7 +19,7 @@ from logtide.operators.joins import checked_broadcast
 from logtide.operators.ordered import number_rows
 from logtide.operators.words import count_words
 from logtide.schema import AD_EVENT_PREFIX
-from logtide.session import path_exists
+from logtide.session import path_exists, release_after
 from logtide.sources.namespace import Namespace
 from logtide.streaming.stateful import drop_resends, sessionize
 from logtide.streaming.tails import records_stream, saved_start_positions, tail_namespace, tail_stream
@@ -145,27 +145,30 @@ def stream_word_count(
     counts_dir = f"{out.rstrip('/')}/_records"
 
     def committed_before(batch_id: int) -> int:
-        if not path_exists(spark, counts_dir):
-            return 0
-        seen = spark.read.parquet(counts_dir).where(F.col("batch_id") < batch_id).agg(F.max("n")).first()[0]
-        return int(seen or 0)
+        """The running total that the previous micro-batch left."""
+        return spark.read.parquet(f"{counts_dir}/batch_id={batch_id - 1}").first()["n"] if batch_id else 0
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
         recs = batch.select("pos", "payload")
         base = committed_before(batch_id)
         numbered = number_rows(recs, [], ["pos"], out="r")
         numbered = numbered.withColumn("batch_no", F.floor((F.col("r") + base) / cap).cast("bigint"))
         texts = numbered.select("batch_no", decode_utf8("payload").alias("text"))
-        counts = count_words(texts, ["batch_no"])
-        counts.write.mode("overwrite").parquet(_batch_dir(out + "/counts", batch_id))
+        path = _batch_dir(out + "/counts", batch_id)
+        count_words(texts, ["batch_no"]).write.mode("overwrite").parquet(path)
         n = numbered.count()
         spark.createDataFrame([(base + n,)], "n bigint").write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
         if echo:
             rank = F.row_number().over(Window.partitionBy("batch_no").orderBy(F.desc("n"), "word"))
+            counts = spark.read.schema("batch_no bigint, word string, n bigint").parquet(path)
             top = counts.withColumn("rank", rank).where("rank <= 10").orderBy("batch_no", "rank")
             for row in top.toLocalIterator():
                 print(f"batch {row['batch_no']}: ({row['word']},{row['n']})")
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with release_after(spark):
+            count_batch(batch, batch_id)
+
     src = tail_stream(ns, stream, from_txid)
     writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, interval, available_now).start(), available_now)

@@ -5,6 +5,7 @@ from saved cursors, and restarts that neither lose nor repeat records."""
 from __future__ import annotations
 
 import collections
+import glob
 import os
 
 import pytest
@@ -51,6 +52,26 @@ def test_stream_word_count_resumes_without_repeats(spark, tables_dir):
     assert not os.path.exists(os.path.join(tables_dir, "log_records"))
 
 
+def test_stream_word_count_goes_on_with_new_records_and_leaves_nothing_behind(spark, tmp_path):
+    ns = Namespace.open(spark, str(tmp_path / "log"), str(tmp_path / "added"))
+    context = spark.sparkContext
+
+    def left() -> tuple:
+        stages = glob.glob(f"{context.getCheckpointDir().removeprefix('file:')}/logtide-stage-*")
+        return len(stages), context._jsc.getPersistentRDDs().size()
+
+    texts = [f"w{k % 3} x" for k in range(25)]
+    for start, end in ((0, 12), (12, 25)):
+        rows = [(k, k, texts[k].encode(), "s") for k in range(start, end)]
+        new = spark.createDataFrame(rows, "pos long, txid long, payload binary, stream string")
+        new.write.mode("append").parquet(ns.appended_path("log_records"))
+        before = left()
+        sj.stream_word_count(ns, "s", 0, 2, 5, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True)
+        assert left() == before
+    got = {(r.batch_no, r.word): r.n for r in sj.read_stream_word_counts(spark, str(tmp_path / "out")).collect()}
+    assert got == collections.Counter((k // 10, word) for k, text in enumerate(texts) for word in text.split(" "))
+
+
 def _reader_and_time(tables_dir):
     cursors = [c for c in brute.table(tables_dir, "reader_cursors") if c["reader"] is not None and c["saved_at"] is not None]
     reader = min(c["reader"] for c in cursors)
