@@ -41,6 +41,8 @@ SENSITIVE = {
 }
 ORDINARY = re.compile(r"[$<{%].*|.*(?:example|changeme|placeholder|your[_-]).*|[*x.]+|https?://.*", re.IGNORECASE)
 LEAST_SCORE = 1.0
+#: Behind a name, these call or index it.
+OPENS = ("(", "[")
 
 
 def name_score(name: str) -> float:
@@ -57,27 +59,35 @@ def literal_score(literal: str) -> float:
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of literals whose own name, or a name set to that one, is sensitive."""
-    constants: dict[str, tuple[int, int]] = {}
+    """Spans of literals whose own name, or a name set to that one, is sensitive.
+
+    An unquoted value refers to another name only if the text sets that name. A lone word behind a name, as in prose,
+    doesn't set it. Any other unquoted value is a literal, unless it is called or indexed.
+    """
+    pairs = [(match[1], *match.span(match.lastindex), match[4]) for match in PAIR.finditer(text)]
+    names = {name for name, *_ in pairs}
+    known = {name for name, _, end, bare in pairs if not (bare and bare.isalpha()) or bare in names or text[end : end + 1] in OPENS}
+    literals: list[tuple[str, int, int]] = []
     uses: dict[str, set[str]] = {}
-    for match in PAIR.finditer(text):
-        name, bare = match[1], match[4]
-        if bare and bare in constants or bare and bare.isidentifier():
+    for name, start, end, bare in pairs:
+        if bare and bare in names:
             uses.setdefault(bare, set()).add(name)
-        else:
-            span = match.span(match.lastindex)
-            constants[name if name not in constants else f"{name} {span[0]}"] = span
+        if not bare or bare not in known and not (bare.isidentifier() and text[end : end + 1] in OPENS):
+            literals.append((name, start, end))
+    scores: dict[str, float] = {}
     found = []
-    for name, (start, end) in constants.items():
+    for name, start, end in literals:
         worth = literal_score(text[start:end])
         if not worth:
             continue
-        names, reached = [name.split(" ")[0]], set()
-        while names:
-            if (one := names.pop()) not in reached:
-                reached.add(one)
-                names.extend(uses.get(one, ()))
-        if worth * max(map(name_score, reached)) * 2 >= LEAST_SCORE:
+        if name not in scores:
+            left, reached = [name], set()
+            while left:
+                if (one := left.pop()) not in reached:
+                    reached.add(one)
+                    left.extend(uses.get(one, ()))
+            scores[name] = max(map(name_score, reached))
+        if worth * scores[name] * 2 >= LEAST_SCORE:
             found.append((start, end))
     return found
 
