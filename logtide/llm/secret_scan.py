@@ -29,9 +29,19 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: In the order in which findings with the same start are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
+#: A type between a name and "=": a common type of text, or one with brackets or alternatives. Any other lone word there
+#: can also be the name that is set, as in a log line, and is read as a pair of its own.
+TYPE = (
+    r"(?:&(?:'\w+[ \t]+)?)?"
+    r"(?:(?:str|bytes|[Ss]tring|Text|SecretStr|Final|Any|any|object)(?![\w.-])|[A-Za-z_][\w.]*(?=[\[<?]|[ \t]*\|))"
+    r"(?:\[[^\]\n=:]*\]+|<[^>\n=:]*>+|[ \t]*\|[ \t]*[\w.]+|\?)*"
+)
+#: Ends before an unquoted value, so that the value can start the next pair.
 PAIR = re.compile(
-    r"(?<![\w.-])([A-Za-z_][\w.-]*)[\"']?[ \t]*(?::=|=>|[:=])[ \t]*(?:\"([^\"\n]*)\"|'([^'\n]*)'|([^\s\"'#;,(){}\[\]]+))"
+    rf"(?<![\w.-])([A-Za-z_][\w.-]*)[\"']?[ \t]*(?:(?::[ \t]*{TYPE}|(?<=[ \t])string)[ \t]*(?==))?(?::=|=>|[:=])[ \t]*"
+    r"(?:\"([^\"\n]*)\"|'([^'\n]*)'|(?=[^\s\"'#;,(){}\[\]])(?=([A-Za-z_][\w.-]*)?))"
 )
+UNQUOTED = re.compile(r"[^\s\"'#;,(){}\[\]]+")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE = {
@@ -58,28 +68,42 @@ def literal_score(literal: str) -> float:
     return min(1.0, -len(literal) * sum(p * math.log2(p) for p in share) / 48)
 
 
+def assignments(text: str) -> Iterator[tuple[int, str, int, int, str | None]]:
+    """Start of the name, name, span of the value, and the value if it is an unquoted word."""
+    stop = 0
+    for match in PAIR.finditer(text):
+        if match.lastindex in (2, 3):
+            yield match.start(), match[1], *match.span(match.lastindex), None
+            continue
+        start = match.end()
+        if start >= stop:  # else the value is the rest of the one before
+            stop = UNQUOTED.match(text, start).end()
+        yield match.start(), match[1], start, stop, match[4] if match.end(4) == stop else None
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals whose own name, or a name set to that one, is sensitive.
 
     An unquoted value refers to another name only if the text sets that name. A lone word behind a name, as in prose,
     doesn't set it. Any other unquoted value is a literal, unless it is called or indexed.
     """
-    pairs = [(match[1], *match.span(match.lastindex), match[4]) for match in PAIR.finditer(text)]
-    names = {name for name, *_ in pairs}
-    known = {name for name, _, end, bare in pairs if not (bare and bare.isalpha()) or bare in names or text[end : end + 1] in OPENS}
-    literals: list[tuple[str, int, int]] = []
+    pairs = list(assignments(text))
+    names = {name for _, name, start, *_ in pairs if text[start - 1 : start + 1] != "=="}  # a comparison sets nothing
+    known = {
+        name
+        for _, name, _, end, word in pairs
+        if name in names and (not (word and word.isalpha()) or word in names or text[end : end + 1] in OPENS)
+    }
+    literals: list[tuple[int, str, int, int]] = []
     uses: dict[str, set[str]] = {}
-    for name, start, end, bare in pairs:
-        if bare and bare in names:
-            uses.setdefault(bare, set()).add(name)
-        if not bare or bare not in known and not (bare.isidentifier() and text[end : end + 1] in OPENS):
-            literals.append((name, start, end))
+    for at, name, start, end, word in pairs:
+        if word and word in names:
+            uses.setdefault(word, set()).add(name)
+        if not word or word not in known and not (word.isidentifier() and text[end : end + 1] in OPENS):
+            literals.append((at, name, start, end))
     scores: dict[str, float] = {}
-    found = []
-    for name, start, end in literals:
-        worth = literal_score(text[start:end])
-        if not worth:
-            continue
+    found: list[tuple[int, int]] = []
+    for at, name, start, end in literals:
         if name not in scores:
             left, reached = [name], set()
             while left:
@@ -87,7 +111,12 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
                     reached.add(one)
                     left.extend(uses.get(one, ()))
             scores[name] = max(map(name_score, reached))
-        if worth * scores[name] * 2 >= LEAST_SCORE:
+        inside = bool(found) and start < found[-1][1]
+        if inside and at != found[-1][0] or scores[name] * 2 < LEAST_SCORE:
+            continue
+        if literal_score(text[start:end]) * scores[name] * 2 >= LEAST_SCORE:
+            if inside:  # what was found is this name with its value
+                found.pop()
             found.append((start, end))
     return found
 
