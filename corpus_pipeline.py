@@ -14,9 +14,6 @@ from logtide.llm.common import key_fold
 from logtide.llm.queries import tokenizer_path
 from logtide.session import cut_lineage
 
-#: The classifier drops only what it is fairly sure of, so that sound documents stay.
-LEAST_QUALITY = 0.25
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
@@ -24,10 +21,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are unlikely to be good, as learned from the labelled ones among them."""
+    """Drop documents that are more likely bad than good, as learned from the labelled ones among them."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     learned = quality.learn_quality(docs, labels, key_fold("doc_id", 3) != 1)
-    return quality.keep_likely(docs, *learned, least=LEAST_QUALITY)
+    return quality.keep_likely(docs, *learned)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
