@@ -4,6 +4,10 @@ Every token has a fixed sparse random vector, its index. A word's vector is
 the sum of the indexes of the tokens around it, over the whole corpus, so
 words used alike get like vectors. A document is the mean of its words'
 vectors, and a small two-layer network turns that into a probability.
+
+Words are told apart by a hash with ``WORDS`` values. Words with the same hash
+share a vector, which the more frequent ones shape, so vectors get coarser as
+the number of different words grows.
 """
 
 from __future__ import annotations
