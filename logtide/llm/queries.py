@@ -6,12 +6,15 @@ of its table, with digests of the operator's results where those are large.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.llm import (
+    centroids,
+    decontamination,
     language,
     near_duplicates,
     packing,
@@ -129,3 +132,35 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of every document by the similarity of its five-word shingles."""
     return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector of 64 components in whole 1024ths, with the inertia and a digest of the centroid."""
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = _table(spark, tables_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    assigned, moved = centroids.cluster_vectors(vectors, dimensions=64, clusters=8, rounds=10, seed=3)
+    assigned = cut_lineage(assigned)
+    digests = [(k, hashlib.sha256(",".join(map(str, one)).encode()).hexdigest()) for k, one in enumerate(moved.tolist())]
+    # At most one row for each of the eight clusters.
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    inertia = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return assigned.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and a digest of the items they come from."""
+    documents, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    found = decontamination.find_test_passages(documents, benchmark)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
