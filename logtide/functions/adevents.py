@@ -2,7 +2,8 @@
 
 An ad event is a JSON object with string fields ``user_id``, ``page_id``,
 ``ad_id``, ``ad_type``, ``event_type``, ``ip_address`` and ``event_time``
-(epoch milliseconds, as a string of digits or a bare integer). Parsing goes
+(epoch milliseconds up to the year 9999, as a string of digits or a bare
+integer; a larger number is no time that a timestamp can hold). Parsing goes
 through Spark's VARIANT type, which keeps the JSON type of every value, so a
 number is never mistaken for a string.
 """
@@ -24,6 +25,9 @@ CANONICAL_FIELD_ORDER = ("user_id", "page_id", "ad_id", "ad_type", "event_type",
 AD_TYPES = ("banner", "modal", "sponsored-search", "mail", "mobile")
 EVENT_TYPES = ("view", "click", "purchase")
 
+# 9999-12-31 23:59:59.999 UTC, where the range of timestamps ends.
+LAST_EVENT_MS = 253_402_300_799_999
+
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -53,7 +57,7 @@ def _verdict(text: Column, v: Column) -> Column:
         .when(whole & et_type.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$.event_time", "bigint"))
         .when(whole & et_type.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, "$.event_time", "bigint"))
     )
-    event_ms = F.when(is_object & (digits >= 0), digits)
+    event_ms = F.when(is_object & digits.between(0, LAST_EVENT_MS), digits)
     fields_ok = event_ms.isNotNull()
     for name in REQUIRED_STRING_FIELDS:
         fields_ok = fields_ok & fields[name].isNotNull()
