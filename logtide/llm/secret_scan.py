@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -81,6 +82,28 @@ def assignments(text: str) -> Iterator[tuple[int, str, int, int, str | None]]:
         yield match.start(), match[1], start, stop, match[4] if match.end(4) == stop else None
 
 
+def sensitivity(names: set[str], uses: dict[str, set[str]]) -> dict[str, float]:
+    """For each name the highest score among itself and the names set to it, directly or through others.
+
+    ``uses`` gives the names that a name is set to. The highest scores are passed on first, so each name is visited once.
+    """
+    scores: dict[str, float] = {}
+    own = {name: name_score(name) for name in names.union(uses)}
+    for name in sorted(own, key=own.__getitem__, reverse=True):
+        left = [name]
+        while left:
+            if (one := left.pop()) not in scores:
+                scores[one] = own[name]
+                left.extend(uses.get(one, ()))
+    return scores
+
+
+def overlaps(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of ``spans``, which are in order and apart from each other, shares a character with the given one."""
+    before = bisect_left(spans, (end,))
+    return before > 0 and start < spans[before - 1][1]
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals whose own name, or a name set to that one, is sensitive.
 
@@ -98,19 +121,12 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
     uses: dict[str, set[str]] = {}
     for at, name, start, end, word in pairs:
         if word and word in names:
-            uses.setdefault(word, set()).add(name)
+            uses.setdefault(name, set()).add(word)
         if not word or word not in known and not (word.isidentifier() and text[end : end + 1] in OPENS):
             literals.append((at, name, start, end))
-    scores: dict[str, float] = {}
+    scores = sensitivity({name for _, name, _, _ in literals}, uses)
     found: list[tuple[int, int]] = []
     for at, name, start, end in literals:
-        if name not in scores:
-            left, reached = [name], set()
-            while left:
-                if (one := left.pop()) not in reached:
-                    reached.add(one)
-                    left.extend(uses.get(one, ()))
-            scores[name] = max(map(name_score, reached))
         inside = bool(found) and start < found[-1][1]
         if inside and at != found[-1][0] or scores[name] * 2 < LEAST_SCORE:
             continue
@@ -128,12 +144,13 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         spans += [("access", *match.span()) for match in ACCESS.finditer(text) if len(match[0]) >= 16]
     if "=" in text or ":" in text:
         spans += [("assign", *match.span()) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
-        base = list(spans)
-        spans += [
-            ("literal", start, end)
-            for start, end in assigned_secrets(text)
-            if not any(a < end and start < b for _, a, b in base)
-        ]
+        base: list[tuple[int, int]] = []
+        for start, end in sorted(span[1:] for span in spans):
+            if base and start < base[-1][1]:
+                base[-1] = base[-1][0], max(end, base[-1][1])
+            else:
+                base.append((start, end))
+        spans += [("literal", *span) for span in assigned_secrets(text) if not overlaps(base, *span)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
