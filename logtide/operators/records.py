@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8, is_well_formed_utf8
@@ -21,12 +21,13 @@ def scan_from_txid(ns: Namespace, stream: str, from_txid: int, n: int | None = N
     """Seek to the first record (smallest pos) whose txid reaches
     ``from_txid`` and read up to ``n`` records onward in pos order; later
     records are included even when their own txid is lower."""
-    recs = ns.distinct_records([stream]).select("pos", "txid", "payload")
-    start = recs.where(F.col("txid") >= F.lit(from_txid)).agg(F.min("pos")).scalar()
-    out = recs.where(F.col("pos") >= start).orderBy("pos")
-    if n is not None:
-        out = out.limit(int(n))
-    return out
+    positions = ns.records([stream]).select("pos", "txid")
+    start = positions.where(F.col("txid") >= F.lit(from_txid)).agg(F.min("pos")).first()[0]
+    wanted = F.col("pos") >= F.lit(start).cast("bigint")
+    if n is not None:  # the last position too, so that no other payload is read
+        last = positions.where(wanted).select("pos").distinct().orderBy("pos").limit(int(n)).agg(F.max("pos")).first()[0]
+        wanted = wanted & (F.col("pos") <= F.lit(last).cast("bigint"))
+    return ns.records([stream]).where(wanted).select("pos", "txid", "payload").distinct().orderBy("pos")
 
 
 def cursor_as_of(cursors: DataFrame, reader: str, at) -> DataFrame:
@@ -53,16 +54,33 @@ def ranges_between(cursors: DataFrame, reader: str, start, end) -> DataFrame:
     return hi.where(F.col("until_pos").isNotNull()).join(lo, "stream", "left")
 
 
+def range_bounds(ranges: DataFrame, groups: int = 200) -> Column:
+    """A filter that lets the Parquet scan skip what no range needs.
+
+    Each stream has bounds of its own, as long as there are no more than ``groups`` streams. Of more, neighbours by name
+    share the outermost bounds, so the filter stays short."""
+    numbered = ranges.withColumn("_group", F.ntile(groups).over(Window.orderBy("stream")))
+    bounds = numbered.groupBy("_group").agg(
+        F.min("stream").alias("first"),
+        F.max("stream").alias("last"),
+        F.min("from_pos").alias("low"),
+        F.bool_or(F.col("from_pos").isNull()).alias("open"),
+        F.max("until_pos").alias("high"),
+    )
+    wanted = F.lit(False)
+    for row in bounds.collect():
+        own = F.col("pos") <= F.lit(row["high"])
+        own = own if row["open"] else (F.col("pos") > row["low"]) & own
+        wanted = wanted | (own & F.col("stream").between(row["first"], row["last"]))
+    return wanted
+
+
 def scan_ranges(ns: Namespace, ranges: DataFrame) -> DataFrame:
     """Incremental read: per stream the records with ``from_pos < pos <=
     until_pos`` (null ``from_pos``: from the beginning), all streams
     together. Equal or reversed bounds give nothing for that stream."""
     small = checked_broadcast(ranges.select("stream", "from_pos", "until_pos"))
-    # The outermost bounds as plain filters, so that the scan skips what no range needs.
-    low, open_start, high = small.agg(F.min("from_pos"), F.count_if(F.col("from_pos").isNull()), F.max("until_pos")).first()
-    recs = ns.records().where(F.col("pos") <= F.lit(high).cast("bigint"))
-    if low is not None and not open_start:
-        recs = recs.where(F.col("pos") > low)
+    recs = ns.records().where(range_bounds(small))
     joined = recs.join(small, "stream")
     keep = (F.col("from_pos").isNull() | (F.col("pos") > F.col("from_pos"))) & (F.col("pos") <= F.col("until_pos"))
     # Copies collapse after the range filter, so only records in range shuffle.

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.operators.joins import checked_broadcast
+from logtide.session import cut_lineage
+from logtide.sinks.log import replace_table
 from logtide.sources.namespace import Namespace
 
 
@@ -24,16 +26,12 @@ def trim_positions(ns: Namespace) -> DataFrame:
     return marks.join(reached, "stream", "left")
 
 
-def trim_log(ns: Namespace, path: str) -> DataFrame:
-    """Write the records that stay as a new log at ``path`` and report per stream what went.
+def trim_log(ns: Namespace) -> DataFrame:
+    """Put a log without the trimmed records in place of the old one and report per stream what went.
 
-    The old log is only read, so a run that fails leaves it as it was; readers
-    move to the new one when it is complete. Trimming the new log removes nothing."""
+    A run that fails leaves the old log as it was, and a second run removes nothing."""
     trims = checked_broadcast(trim_positions(ns))
     gone = F.col("truncate_txid").isNotNull() & (F.col("keep_from").isNull() | (F.col("pos") < F.col("keep_from")))
-    kept = ns.records().join(trims, "stream", "left").where(~gone)
-    kept.select("pos", "txid", "payload", "stream").write.mode("overwrite").parquet(path)
-
     sizes = ns.distinct_records(columns=["stream", "pos", F.octet_length("payload").cast("bigint").alias("size")])
     counts = (
         sizes.join(trims, "stream", "left")
@@ -47,4 +45,8 @@ def trim_log(ns: Namespace, path: str) -> DataFrame:
         )
     )
     numbers = [F.coalesce(name, F.lit(0)).alias(name) for name in ("removed", "removed_bytes", "kept")]
-    return counts.join(trims, "stream", "full").select("stream", "truncate_txid", *numbers, "first_pos")
+    report = counts.join(trims, "stream", "full").select("stream", "truncate_txid", *numbers, "first_pos")
+    report = cut_lineage(report)
+    kept = ns.records().join(trims, "stream", "left").where(~gone)
+    replace_table(ns, "log_records", kept.select("pos", "txid", "payload", "stream").write.parquet)
+    return report

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.operators.ordered import with_previous
+from logtide.operators.records import scan_ranges
 from logtide.schema import EPOCH_MS_PREFIXES
 from logtide.sources.namespace import Namespace
 
@@ -44,8 +45,9 @@ def stream_endpoints(ns: Namespace) -> DataFrame:
     table bound an incremental read. The positions are aggregated alone, and
     then one payload per stream is fetched."""
     ends = ns.records().groupBy("stream").agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
-    last = ns.records().select("stream", F.col("pos").alias("last_pos"), F.col("payload").alias("last_payload"))
-    agg = ends.join(last, ["stream", "last_pos"]).dropDuplicates(["stream"])
+    last = F.col("last_pos")
+    newest = scan_ranges(ns, ends.select("stream", (last - 1).alias("from_pos"), last.alias("until_pos")))
+    agg = ends.join(newest.select("stream", F.col("payload").alias("last_payload")), "stream")
     names = ns.registry().select("stream")
     return agg.join(names, "stream", "full").select(
         "stream", "first_pos", F.coalesce("last_pos", F.lit(-1)).cast("bigint").alias("last_pos"), "last_payload"

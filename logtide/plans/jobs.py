@@ -19,6 +19,7 @@ from logtide.functions.adevents import AD_TYPES, EVENT_TYPES, canonical_event_te
 from logtide.functions.ids import choose, pick, uuid_from
 from logtide.functions.text import decode_utf8, split_lines
 from logtide.operators.joins import checked_broadcast
+from logtide.operators.layout import cuts_by_count, part_of
 from logtide.operators.ordered import number_rows
 from logtide.operators.uploads import upload_lines
 from logtide.session import cut_lineage
@@ -30,7 +31,7 @@ from logtide.sinks.log import (
     last_write_wins,
     publish_lookup,
     publish_table,
-    register_streams,
+    replace_table,
     stream_tail,
     stream_tails,
     text_records,
@@ -168,17 +169,14 @@ def rebalance_stream(ns: Namespace, source: str = "adevents-firehose", k: int =
 def write_chunked(ns: Namespace, path: str, max_records: int) -> DataFrame:
     """Export every stream as consecutive chunks of ``max_records`` records in
     pos order, each under ``<path>/stream=<s>/chunk=<c>``; returns one row per
-    chunk."""
+    chunk. The chunks are cut on positions alone, and each payload is shuffled
+    once, to its chunk."""
     if max_records < 1:
         raise ValueError("max_records must be at least 1")
-    recs = ns.distinct_records().select("stream", "pos", "txid", "payload")
-    numbered = number_rows(recs, ["stream"], ["pos"], out="r").withColumn(
-        "chunk", F.floor(F.col("r") / max_records).cast("bigint")
-    )
-    numbered = cut_lineage(numbered)
-    numbered.select("pos", "txid", "payload", "stream", "chunk").repartition(
-        "stream", "chunk"
-    ).sortWithinPartitions("stream", "chunk", "pos").write.mode("overwrite").partitionBy("stream", "chunk").parquet(path)
+    chunk = part_of(cuts_by_count(ns, max_records)).alias("chunk")
+    rows = ns.records().select("pos", "txid", "payload", "stream", chunk).repartition("stream", "chunk").distinct()
+    rows.sortWithinPartitions("stream", "chunk", "pos").write.mode("overwrite").partitionBy("stream", "chunk").parquet(path)
+    numbered = ns.distinct_records(columns=["stream", "pos", "txid"]).withColumn("chunk", chunk)
     return numbered.groupBy("stream", "chunk").agg(
         F.min("pos").alias("first_pos"),
         F.max("pos").alias("last_pos"),
@@ -198,18 +196,15 @@ def publish_campaign_lookup(ns: Namespace) -> DataFrame:
 
 
 def registry_merge(ns: Namespace) -> DataFrame:
-    """Register every stream that has records; existing entries stay."""
-    register_streams(ns, ns.records().select("stream").distinct())
-    return ns.registry()
+    """Put a registry that lists every stream with records in place of the old one; existing entries stay as they are."""
+    old = ns.table("log_streams")
+    new = ns.records().select("stream").distinct().join(old, "stream", "left_anti")
+    merged = old.unionByName(new, allowMissingColumns=True)
+    return replace_table(ns, "log_streams", merged.write.parquet)
 
 
 # ----------------------------------------------------------------- generator
 
-def gen_ids(spark: SparkSession, n: int, kind: str, seed: int = 0) -> DataFrame:
-    i = F.col("id")
-    return spark.range(n).select(i.alias("i"), uuid_from(seed, kind, i).alias("id"))
-
-
 def gen_campaign_ads(spark: SparkSession, campaigns: int = 100, ads_each: int = 10, seed: int = 0) -> DataFrame:
     """Each campaign owns ``ads_each`` distinct ads."""
     i = F.col("id")
@@ -231,17 +226,20 @@ def gen_ad_events(
     ip_address: str = "1.2.3.4",
     seconds: int = 1,
 ) -> DataFrame:
-    """``seconds`` (by default one) of evenly spaced events: period p = 10^9 div rate ns,
-    event k = 1 .. seconds * 10^9 div p at ``start_ms + (k * p) div 10^6``. Ad, page,
-    user, ad type and event type are uniform and independent."""
+    """Evenly spaced events, numbered ``k`` from 1 over all ``seconds``. With the period p = 10^9 div rate ns, each second
+    has 10^9 div p events, its j-th (from 1) at ``(j * p) div 10^6`` ms after the second began. Ad, page, user, ad type
+    and event type are uniform and independent."""
     if not 1 <= rate <= 10**9:
         raise ValueError("rate must be between 1 and 10^9")
+    if seconds < 1:
+        raise ValueError("seconds must be at least 1")
     period = 10**9 // rate
-    count = seconds * 10**9 // period
+    each = 10**9 // period
     k = F.col("id")
-    ev = spark.range(1, count + 1).select(
+    second, event = F.expr(f"(id - 1) div {each}"), F.expr(f"(id - 1) % {each} + 1")
+    ev = spark.range(1, seconds * each + 1).select(
         k.alias("k"),
-        (F.lit(start_ms) + F.floor(k * period / 10**6)).cast("bigint").alias("event_time"),
+        (F.lit(start_ms) + 1000 * second + F.floor(event * period / 10**6)).cast("bigint").alias("event_time"),
         uuid_from(seed, "user", pick(seed, "user_id", k, n_users)).alias("user_id"),
         uuid_from(seed, "page", pick(seed, "page_id", k, n_pages)).alias("page_id"),
         uuid_from(seed, "ad", pick(seed, "ad_id", k, n_ads)).alias("ad_id"),
@@ -252,8 +250,8 @@ def gen_ad_events(
     return ev.withColumn("text", text)
 
 
-def ad_event_load(ns: Namespace, rate: int, start_ms: int, seed: int | None = None) -> DataFrame:
-    """Generate new campaigns, ads and one second of events; publish the 1,000
+def ad_event_load(ns: Namespace, rate: int, start_ms: int, seed: int | None = None, seconds: int = 1) -> DataFrame:
+    """Generate new campaigns, ads and ``seconds`` of events; publish the 1,000
     (campaign, ad) pairs as the campaign lookup (replacing only that table);
     spread the events round robin over the registry's streams in ascending
     name order and append them with txid = write time. Every load has ids of its
@@ -269,7 +267,7 @@ def ad_event_load(ns: Namespace, rate: int, start_ms: int, seed: int | None = No
     if n == 0:
         raise ValueError("the namespace has no registered streams")
     tails = checked_broadcast(stream_tails(ns, ordered.select("stream")).join(ordered, "stream"))
-    ev = gen_ad_events(spark, rate, start_ms, seed)
+    ev = gen_ad_events(spark, rate, start_ms, seed, seconds=seconds)
     ev = ev.withColumn("_k", F.pmod(F.col("k") - 1, F.lit(n))).withColumn("_seq", F.floor((F.col("k") - 1) / n))
     rows = ev.join(tails, "_k").select(
         "k",

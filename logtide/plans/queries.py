@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import adevents as ad
+from logtide.operators import catch_up, click_model, compaction, json_fields
 from logtide.operators import cursors as cur
 from logtide.operators import lexicon as lex
 from logtide.operators import records as rec
@@ -23,6 +24,8 @@ from logtide.operators import uploads as upl
 from logtide.operators import words as wd
 from logtide.plans import jobs
 from logtide.schema import AD_EVENT_PREFIX
+from logtide.session import cut_lineage
+from logtide.sinks.log import publish_table
 from logtide.sources.namespace import Namespace
 
 HOT_STREAM = "adevents-firehose"
@@ -150,6 +153,7 @@ def batch_payload_count(
         raise ValueError("first_txid must not be negative")
     counts = wd.count_payloads(_ns(spark, tables_dir), stream)
     if echo:
+        counts = cut_lineage(counts)  # counted once for the printing and the result
         counts.select("text", "n").foreach(lambda r: print(f"({r['text']},{r['n']})"))
         total = counts.select("total").first()
         print(f"records: {total['total'] if total else 0}")
@@ -169,8 +173,6 @@ def upload_decode_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``uploads_quarantine`` table, and the upload rows of the files that do
     are passed on in ``uploads_ready`` for appending. The checks are
     materialised once, so both tables and the result agree."""
-    from logtide.sinks.log import publish_table
-
     ns = _scratch(spark, tables_dir, "upload-check")
     checked = publish_table(upl.validate_uploads(ns.uploads()), ns.overlay_path("upload_checks"))
     bad = ns.uploads().join(checked.where(~F.col("valid")).select("file_id"), "file_id", "left_semi")
@@ -192,8 +194,6 @@ def stream_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Endpoints snapshot, saved as a table and read back."""
     ns = _scratch(spark, tables_dir, "endpoints")
-    from logtide.sinks.log import publish_table
-
     return publish_table(stats.stream_endpoints(ns), ns.overlay_path("stream_endpoints"))
 
 
@@ -213,6 +213,12 @@ def reader_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.reader_backlog(_ns(spark, tables_dir))
 
 
+def reader_catch_up_job(spark: SparkSession, tables_dir: str, reader: str | None = None) -> DataFrame:
+    """Land all records after a reader's latest cursors (by default the first reader by name), then save new cursors."""
+    ns = _scratch(spark, tables_dir, "catch-up")
+    return catch_up.catch_up(ns, reader if reader is not None else ns.cursors().agg(F.min("reader")).first()[0])
+
+
 def cursor_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.cursor_regressions(_ns(spark, tables_dir).cursors())
 
@@ -226,8 +232,6 @@ def ad_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every ad-event record; valid events and quarantined records are
     written to two tables that together hold every record once."""
     ns = _scratch(spark, tables_dir, "ingest")
-    from logtide.session import cut_lineage
-
     parsed = cut_lineage(ad.ingest(ad.ad_event_records(ns)).drop("event_ms"))
     parsed.where(F.col("valid")).write.mode("overwrite").parquet(ns.overlay_path("ad_events"))
     bad = parsed.where(~F.col("valid")).select("stream", "pos", "reason")
@@ -362,10 +366,35 @@ def ad_event_load_job(
     return jobs.ad_event_load(_scratch(spark, tables_dir, "load"), rate, start_ms)
 
 
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON fields of each stream's payloads with their types and where each first and last appears."""
+    return json_fields.field_profile(_ns(spark, tables_dir))
+
+
+def ad_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a click model on all ad events, save its weights as ``ad_click_weights``, and rate every ad type and page."""
+    ns = _scratch(spark, tables_dir, "clicks")
+    counts = cut_lineage(click_model.placements(ns))
+    weights = publish_table(click_model.fit_clicks(counts), ns.overlay_path("ad_click_weights"))
+    return click_model.rate_clicks(counts, weights).select("ad_type", "page_id", "events", "clicks", "p_click")
+
+
+def ad_event_sustained_load(
+    spark: SparkSession, tables_dir: str, rate: int = 1000, start_ms: int = 1_772_409_600_000, seconds: int = 5
+) -> DataFrame:
+    """Generate ``seconds`` of ad events at ``rate`` a second and spread them over the registered streams."""
+    rows = jobs.ad_event_load(_scratch(spark, tables_dir, "sustained-load"), rate, start_ms, seconds=seconds)
+    return rows.select((F.col("k") - 1).alias("i"), "stream", "event_time", "text")
+
+
 def stream_retention_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop each stream's records before its truncation mark, and report what went."""
-    ns = _scratch(spark, tables_dir, "trim")
-    return retention.trim_log(ns, ns.overlay_path("trimmed/log_records"))
+    return retention.trim_log(_scratch(spark, tables_dir, "trim"))
+
+
+def namespace_compaction(spark: SparkSession, tables_dir: str, target_bytes: int = 134_217_728) -> DataFrame:
+    """Rewrite the log into fewer and larger files, and report files and bytes of each stream before and after."""
+    return compaction.compact_log(_scratch(spark, tables_dir, "compaction"), target_bytes)
 
 
 def ad_event_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,20 @@ def tail_stream(spark: SparkSession, tables_dir: str, stream: str = TEXT_STREAM,
     return sj.read_tail_table(spark, out).select("pos", "txid", "payload")
 
 
+def tail_capped(
+    spark: SparkSession,
+    tables_dir: str,
+    stream: str = TEXT_STREAM,
+    from_txid: int = 0,
+    partitions: int = 2,
+    records_per_partition: int = 100,
+) -> DataFrame:
+    """Every record of one stream with the number of the capped batch that delivered it."""
+    ns, out, ckpt = _setup(spark, tables_dir, "tail-capped")
+    sj.tail_capped(ns, stream, from_txid, partitions, records_per_partition, out, ckpt, available_now=True)
+    return sj.read_capped_table(spark, out).select("pos", "txid", "payload", "batch_no")
+
+
 def tail_namespace_discover(spark: SparkSession, tables_dir: str, reader=None, at=None) -> DataFrame:
     ns, out, ckpt = _setup(spark, tables_dir, "tail-ns")
     reader, at = _reader_and_start(ns, reader, at)

@@ -57,6 +57,34 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, in order; none if it doesn't exist."""
+    fs, jpath = _hadoop_path(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def files_by_time(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Names of the Parquet files in ``path`` and when they were changed (epoch ms), the oldest first."""
+    fs, jpath = _hadoop_path(spark, path)
+    files = [(entry.getPath().getName(), entry.getModificationTime()) for entry in fs.listStatus(jpath)]
+    return sorted((file for file in files if file[0].endswith(".parquet")), key=lambda file: file[::-1])
+
+
+def move_file(spark: SparkSession, source: str, target: str, time_ms: int) -> None:
+    """Move a file to a new name, with the given time of change."""
+    fs, old = _hadoop_path(spark, source)
+    _, new = _hadoop_path(spark, target)
+    fs.setTimes(old, time_ms, -1)
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, jpath = _hadoop_path(spark, path)
+    fs.create(jpath, False).close()
+
+
 def make_dirs(spark: SparkSession, path: str) -> str:
     fs, jpath = _hadoop_path(spark, path)
     fs.mkdirs(jpath)

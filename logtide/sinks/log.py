@@ -10,13 +10,15 @@ returned DataFrame does not change when the log grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.text import encode_utf8
 from logtide.operators.joins import checked_broadcast
 from logtide.operators.ordered import number_rows
-from logtide.session import cut_lineage
+from logtide.session import create_marker, cut_lineage, folder_names
 from logtide.sources.namespace import Namespace
 
 
@@ -83,6 +85,21 @@ def publish_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(ns: Namespace, table: str, write: Callable[[str], None]) -> DataFrame:
+    """Put a new version in place of a table of the namespace and return it.
+
+    ``write`` writes the whole table as Parquet to the path that it is given. Readers move to it when it is complete, in
+    one step; if ``write`` fails, they keep the old table. The new version can be computed from the old one, whose files
+    stay (:meth:`Namespace.retired_paths`). Of two replacements at a time, one fails. Rows appended to the table meanwhile
+    would be lost, so a replacement counts as the one writer of every stream."""
+    versions = ns.versions_path(table)
+    earlier = [int(name.split("_")[0].split(".")[0]) for name in folder_names(ns.spark, versions)]
+    path = f"{versions}/{max(earlier, default=0) + 1:08d}"
+    write(path)
+    create_marker(ns.spark, f"{path}.complete")
+    return ns.table(table)
+
+
 class TxidRegression(ValueError):
     """New txids would be lower than txids already in the stream."""
 

@@ -12,11 +12,17 @@ without a ``.parquet`` suffix)::
 
 A namespace may be read-only (an export, a snapshot on shared storage). All
 writes of this library then go to an *overlay* folder: appended records land
-in ``<overlay>/log_records`` partitioned by stream, registry additions in
-``<overlay>/log_streams``, published tables beside them. Reads see the base
-tables and the overlay together. Without an overlay, writes go to the
+in ``<overlay>/log_records_appended``, registry additions in
+``<overlay>/log_streams_appended``, published tables beside them. Reads see the
+base tables and the overlay together. Without an overlay, writes go to the
 namespace folder itself.
 
+A table can also be replaced. ``<table>_versions`` then holds numbered folders
+with whole tables, and an empty file ``<number>.complete`` beside each that was
+written to its end. The complete version with the highest number is the table,
+and everything older is no longer read. So readers see the old table or the new
+one, also when a replacement breaks off.
+
 Exports may repeat a record; rows equal in ``(stream, pos)`` are copies and
 :meth:`Namespace.distinct_records` keeps one of each.
 """
@@ -30,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide import schema as S
-from logtide.session import is_directory, make_dirs, path_exists, work_dir
+from logtide.session import folder_names, is_directory, make_dirs, path_exists, work_dir
 
 TABLE_SCHEMAS = {
     "log_records": S.RECORD_SCHEMA,
@@ -71,29 +77,53 @@ class Namespace:
     def write_root(self) -> str:
         return self.overlay or self.root
 
-    def base_path(self, table: str) -> str | None:
-        for candidate in (f"{self.root}/{table}.parquet", f"{self.root}/{table}"):
-            if path_exists(self.spark, candidate):
-                return candidate
-        return None
+    @property
+    def _places(self) -> list[str]:
+        return list(dict.fromkeys([self.root, self.write_root]))
 
     def overlay_path(self, table: str) -> str:
         return f"{self.write_root}/{table}"
 
+    def versions_path(self, table: str) -> str:
+        """The folder for whole new versions of ``table``."""
+        return f"{self.write_root}/{table}_versions"
+
+    def _versions(self, place: str, table: str) -> list[str]:
+        """Paths of the complete versions of ``table`` in ``place``, the newest last."""
+        names = folder_names(self.spark, f"{place}/{table}_versions")
+        return [f"{place}/{table}_versions/{name[:-9]}" for name in names if name.endswith(".complete")]
+
     def appended_path(self, table: str) -> str:
         """The folder that appends to ``table`` go to: one of their own, so
         that they never change how the files already there are read."""
-        return f"{self.write_root}/{table}_appended"
-
-    def _paths(self, table: str) -> list[str]:
-        found = [self.base_path(table), self.overlay_path(table), self.appended_path(table)]
-        return [path for path in dict.fromkeys(found) if path and path_exists(self.spark, path)]
+        newest = self._versions(self.write_root, table)[-1:] or [self.overlay_path(table)]
+        return f"{newest[0]}_appended"
+
+    def _generations(self, table: str) -> list[list[str]]:
+        """Existing paths of ``table``: those of the original table, then of each version that replaced what came before."""
+        generations: list[list[str]] = [[]]
+        for place in self._places:
+            plain = [f"{place}/{table}.parquet", f"{place}/{table}"]
+            generations[-1] += [path for path in plain if path_exists(self.spark, path)][:1]
+            generations[-1] += [path for path in [f"{place}/{table}_appended"] if path_exists(self.spark, path)]
+            for version in self._versions(place, table):
+                generations.append([path for path in (version, f"{version}_appended") if path_exists(self.spark, path)])
+        return generations
+
+    def table_paths(self, table: str) -> list[str]:
+        """The files and folders that make up ``table`` now."""
+        return self._generations(table)[-1]
+
+    def retired_paths(self, table: str) -> list[str]:
+        """Files and folders of ``table`` that newer versions replaced. Nothing reads them any more, except for queries
+        that started before; the library leaves it to the owner of the storage to delete them."""
+        return [path for paths in self._generations(table)[:-1] for path in paths]
 
     # ------------------------------------------------------------------ reads
     def table(self, table: str) -> DataFrame:
         """Every row of a table: the base table and the overlay's rows."""
         schema = TABLE_SCHEMAS[table]
-        frames = [self.spark.read.schema(schema).parquet(p) for p in self._paths(table)]
+        frames = [self.spark.read.schema(schema).parquet(path).select(*schema.names) for path in self.table_paths(table)]
         if not frames:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), frames)
@@ -152,19 +182,14 @@ class Namespace:
         so that appends made while the stream runs are picked up. Without
         one the namespace is only read: its append folder is followed when
         it already exists, and nothing is created under the root."""
-        paths = []
-        base = self.base_path(table)
-        if base:
-            if is_directory(self.spark, base):
-                paths.append(base)
-            else:
-                escaped = _glob_escape(base[:-1]) + "[" + _glob_escape(base[-1]) + "]"
-                paths.append(escaped)
-        appended = self.appended_path(table)
         if self.overlay:
-            make_dirs(self.spark, appended)
-        extra = self.overlay_path(table)
-        return paths + [path for path in (extra, appended) if path != base and path_exists(self.spark, path)]
+            make_dirs(self.spark, self.appended_path(table))
+        paths = []
+        for path in self.table_paths(table):
+            if not is_directory(self.spark, path):
+                path = _glob_escape(path[:-1]) + "[" + _glob_escape(path[-1]) + "]"
+            paths.append(path)
+        return paths
 
     def read_records_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The log table read as a stream: every file present, then new files."""
@@ -173,5 +198,5 @@ class Namespace:
             reader = self.spark.readStream.schema(S.RECORD_SCHEMA)
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-            frames.append(reader.parquet(p))
+            frames.append(reader.parquet(p).select(*S.RECORD_SCHEMA.names))
         return reduce(lambda a, b: a.unionByName(b), frames)

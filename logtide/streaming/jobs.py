@@ -9,18 +9,18 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtide.functions.text import decode_utf8
 from logtide.operators.adevents import ad_campaigns, ingest, window_views
 from logtide.operators.joins import checked_broadcast
-from logtide.operators.ordered import number_rows
 from logtide.operators.words import count_words
 from logtide.schema import AD_EVENT_PREFIX
-from logtide.session import path_exists, release_after
+from logtide.session import path_exists
 from logtide.sources.namespace import Namespace
+from logtide.streaming.capped import keep_queueing, queue_records, queued_stream
 from logtide.streaming.stateful import drop_resends, sessionize
 from logtide.streaming.tails import records_stream, saved_start_positions, tail_namespace, tail_stream
 
@@ -90,6 +90,42 @@ def read_tail_runs(spark: SparkSession, out: str) -> DataFrame:
     return _read_batches(spark, out, "pos bigint, txid bigint, payload binary, run_no int")
 
 
+def _follow_capped(ns: Namespace, stream: str, from_txid: int, cap: int, sink, checkpoint: str, interval: str | None, available_now: bool):
+    """Queue the stream's records beside the checkpoint and pass them to ``sink``, at most ``cap`` in a micro-batch."""
+    queue = f"{checkpoint.rstrip('/')}_queue"
+    queue_records(ns, stream, from_txid, cap, queue)
+    if not available_now:
+        keep_queueing(ns, stream, from_txid, cap, queue, f"{checkpoint.rstrip('/')}_queueing", interval or DEFAULT_INTERVAL)
+    writer = queued_stream(ns, queue).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, interval, available_now).start(), available_now)
+
+
+def tail_capped(
+    ns: Namespace,
+    stream: str,
+    from_txid: int,
+    partitions: int,
+    records_per_partition: int,
+    out: str,
+    checkpoint: str,
+    interval: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Follow one stream into a per-batch table with at most ``partitions * records_per_partition`` records a micro-batch.
+
+    A backlog is delivered in pos order, and the rest of it waits. Without ``available_now``, a second query queues new
+    records for this one as they are appended; stop both to end the job."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+
+    return _follow_capped(ns, stream, from_txid, partitions * records_per_partition, sink, checkpoint, interval, available_now)
+
+
+def read_capped_table(spark: SparkSession, out: str) -> DataFrame:
+    return _read_batches(spark, out, "pos bigint, txid bigint, payload binary, batch_no bigint")
+
+
 def namespace_to_table(
     ns: Namespace,
     reader,
@@ -130,52 +166,25 @@ def stream_word_count(
     echo: bool = False,
 ) -> StreamingQuery:
     """Word counts of one stream per batch of ``partitions *
-    records_per_partition`` records, counted from ``from_txid``.
-
-    Records are numbered r = 0, 1, ... in pos order across micro-batches
-    (the count committed so far plus a distributed ordinal inside the
-    micro-batch); batch b holds the records with r div cap = b, so batch
-    boundaries are exact however the file source groups files. Counts are
-    per batch, never cumulative. Assumes new records have larger positions
-    than the records already read, which holds for appends."""
-    cap = partitions * records_per_partition
-    if cap < 1:
-        raise ValueError("partitions and records_per_partition must be positive")
-    spark = ns.spark
-    counts_dir = f"{out.rstrip('/')}/_records"
-
-    def committed_before(batch_id: int) -> int:
-        """The running total that the previous micro-batch left."""
-        return spark.read.parquet(f"{counts_dir}/batch_id={batch_id - 1}").first()["n"] if batch_id else 0
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.select("pos", "payload")
-        base = committed_before(batch_id)
-        numbered = number_rows(recs, [], ["pos"], out="r")
-        numbered = numbered.withColumn("batch_no", F.floor((F.col("r") + base) / cap).cast("bigint"))
-        texts = numbered.select("batch_no", decode_utf8("payload").alias("text"))
-        path = _batch_dir(out + "/counts", batch_id)
+    records_per_partition`` records, counted from ``from_txid`` in pos order.
+
+    Each micro-batch reads at most that many records (:func:`tail_capped`).
+    Counts are per batch, never cumulative."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        path = _batch_dir(out, batch_id)
+        texts = batch.select("batch_no", decode_utf8("payload").alias("text"))
         count_words(texts, ["batch_no"]).write.mode("overwrite").parquet(path)
-        n = numbered.count()
-        spark.createDataFrame([(base + n,)], "n bigint").write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
         if echo:
-            rank = F.row_number().over(Window.partitionBy("batch_no").orderBy(F.desc("n"), "word"))
-            counts = spark.read.schema("batch_no bigint, word string, n bigint").parquet(path)
-            top = counts.withColumn("rank", rank).where("rank <= 10").orderBy("batch_no", "rank")
-            for row in top.toLocalIterator():
+            counts = ns.spark.read.parquet(path)
+            for row in counts.orderBy(F.desc("n"), "word").limit(10).collect():
                 print(f"batch {row['batch_no']}: ({row['word']},{row['n']})")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        with release_after(spark):
-            count_batch(batch, batch_id)
-
-    src = tail_stream(ns, stream, from_txid)
-    writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return run(_trigger(writer, interval, available_now).start(), available_now)
+    return _follow_capped(ns, stream, from_txid, partitions * records_per_partition, sink, checkpoint, interval, available_now)
 
 
 def read_stream_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    per = _read_batches(spark, out + "/counts", "batch_no bigint, word string, n bigint")
+    per = _read_batches(spark, out, "batch_no bigint, word string, n bigint")
     return per.groupBy("batch_no", "word").agg(F.sum("n").alias("n"))
 
 
