@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.adevents import STRING_FIELDS, canonical_event_text, parse_ad_events
 from logtide.operators.joins import checked_broadcast
+from logtide.operators.ordered import with_last_before
 from logtide.schema import AD_EVENT_PREFIX
 from logtide.sources.namespace import Namespace
 
@@ -184,10 +185,12 @@ def window_views(events: DataFrame, lookup: DataFrame, width_ms: int = 10_000) -
 def credited_clicks(ns: Namespace) -> DataFrame:
     """Each purchase with the latest earlier click of the same user on an ad of the same campaign.
 
-    An as-of join in one shuffle: purchases and clicks of a user and campaign
-    are ordered by event time together, and a purchase takes the last click
-    before its own time. Of several clicks at that time, the first by stream
-    and position counts. Purchases of ads without a campaign have no click."""
+    An as-of join: purchases and clicks of a user and campaign are put in order
+    of event time together, and a purchase takes the last click before its own
+    time. The order is cut into blocks across users, so a busy user's events
+    are spread over many tasks. Of several clicks at that time, the first by
+    stream and position counts. Purchases of ads without a campaign have no
+    click."""
     lookup = checked_broadcast(ad_campaigns(ns.campaign_ads()))
     events = valid_events(ns).where(F.col("event_type").isin("purchase", "click")).join(lookup, "ad_id", "left")
     is_click = F.col("event_type") == "click"
@@ -195,9 +198,10 @@ def credited_clicks(ns: Namespace) -> DataFrame:
     keys = ["user_id", "campaign_id", "event_ms"]
     clicks = events.where(is_click & F.col("campaign_id").isNotNull()).groupBy(*keys).agg(F.min(click).alias("_click"))
     purchases = events.where(~is_click).select(*keys, "stream", "pos", F.col("event_time").alias("purchase_time"))
-    before = Window.partitionBy("user_id", "campaign_id").orderBy("event_ms").rangeBetween(Window.unboundedPreceding, -1)
-    joined = purchases.unionByName(clicks, allowMissingColumns=True)
-    joined = joined.withColumn("_last", F.last("_click", ignorenulls=True).over(before)).where(F.col("stream").isNotNull())
+    joined = purchases.unionByName(clicks, allowMissingColumns=True).withColumn("_later", F.col("stream").isNull())
+    # At the same time, purchases come first: they don't count a click of that time.
+    joined = with_last_before(joined, ["user_id", "campaign_id"], ["event_ms", "_later"], "_click", "_last")
+    joined = joined.where(~F.col("_later"))
     names = {"stream": "click_stream", "pos": "click_pos", "ad_id": "click_ad_id", "event_time": "click_time"}
     return joined.select(
         "stream", "pos", "user_id", "campaign_id", "purchase_time", *(F.col("_last")[a].alias(b) for a, b in names.items())

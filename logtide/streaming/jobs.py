@@ -9,6 +9,8 @@ resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,10 +20,11 @@ from logtide.operators.adevents import ad_campaigns, ingest, window_views
 from logtide.operators.joins import checked_broadcast
 from logtide.operators.words import count_words
 from logtide.schema import AD_EVENT_PREFIX
-from logtide.session import path_exists
+from logtide.session import path_exists, release_after
 from logtide.sources.namespace import Namespace
 from logtide.streaming.capped import keep_queueing, queue_records, queued_stream
-from logtide.streaming.stateful import drop_resends, sessionize
+from logtide.streaming.once import read_first
+from logtide.streaming.stateful import mark_resends, sessionize
 from logtide.streaming.tails import records_stream, saved_start_positions, tail_namespace, tail_stream
 
 DEFAULT_INTERVAL = "2 seconds"
@@ -43,6 +46,16 @@ def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch_id bigint").option("basePath", out).parquet(f"{out}/batch_id=*")
 
 
+def _each_record_once(spark: SparkSession, checkpoint: str, sink: Callable[[DataFrame, int], None]):
+    """``sink`` for ``foreachBatch``, given only records that no micro-batch of the job held before."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        with release_after(spark):
+            sink(read_first(batch, batch_id, f"{checkpoint.rstrip('/')}_read"), batch_id)
+
+    return once
+
+
 def run(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     """Block until an ``availableNow`` query has drained its input."""
     if available_now:
@@ -77,7 +90,7 @@ def tail_to_table(
         batch.select(*cols).write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     src = tail_stream(ns, stream, from_txid, max_files_per_trigger)
-    writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(_each_record_once(ns.spark, checkpoint, sink)).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, interval, available_now).start(), available_now)
 
 
@@ -144,7 +157,7 @@ def namespace_to_table(
         batch.select("stream", "pos", "txid", "payload").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     src = tail_namespace(ns, positions, discover)
-    writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(_each_record_once(ns.spark, checkpoint, sink)).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, interval, available_now).start(), available_now)
 
 
@@ -206,7 +219,7 @@ def namespace_word_count(
         count_words(texts, ["batch"]).select("word", "n").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
     src = tail_namespace(ns, positions)
-    writer = src.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(_each_record_once(ns.spark, checkpoint, sink)).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, interval, available_now).start(), available_now)
 
 
@@ -300,18 +313,23 @@ def ad_event_dedup_stream(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Ad-event records that are not resends, appended to the Parquet table
-    ``out`` (the file sink commits each micro-batch exactly once)."""
+    """Tell of every ad-event record whether it is a resend, in one folder of ``out`` for each micro-batch.
+
+    State covers the last ``window_ms`` of each stream (:func:`mark_resends`)."""
     recs = records_stream(ns, max_files_per_trigger).where(F.col("stream").startswith(AD_EVENT_PREFIX))
-    kept = drop_resends(recs, window_ms)
-    writer = kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    return run(_trigger(writer.outputMode("append"), interval, available_now).start(), available_now)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+
+    writer = mark_resends(recs, window_ms).writeStream.outputMode("update").foreachBatch(sink)
+    return run(_trigger(writer.option("checkpointLocation", checkpoint), interval, available_now).start(), available_now)
 
 
 def read_dedup_stream(spark: SparkSession, out: str) -> DataFrame:
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "stream string, pos bigint, txid bigint")
-    return spark.read.parquet(out).select("stream", "pos", "txid")
+    """The records that are not resends, each once."""
+    told = _read_batches(spark, out, "stream string, pos bigint, txid bigint, resend boolean")
+    told = told.groupBy("stream", "pos", "txid").agg(F.bool_or("resend").alias("resend"))
+    return told.where(~F.col("resend")).drop("resend")
 
 
 def user_sessions(

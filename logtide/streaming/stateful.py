@@ -4,12 +4,9 @@ Both operators keep small per-key state in the streaming state store, so a
 restarted query resumes with exactly the state of its last committed
 micro-batch.
 
-* :func:`drop_resends` drops a record when the same payload was appended to
-  the same stream shortly before it. State per ``(stream, payload bucket)``
-  holds, for each payload seen within the window, its largest txid and last
-  position; a payload leaves the state once the txid watermark has moved
-  ``window_ms`` past its newest copy, so only a window's worth of payloads
-  is ever held.
+* :func:`mark_resends` tells for each record whether the same payload was
+  appended to the same stream shortly before it. State per ``(stream, payload
+  bucket)`` holds the records of the last ``window_ms`` before its newest ones.
 * :func:`sessionize` groups each user's events into sessions split by
   inactivity gaps. State per user is that user's sessions; an event however
   late joins (or bridges) the sessions its event time touches.
@@ -28,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-RESEND_OUTPUT = "stream string, pos bigint, txid bigint"
+RESEND_OUTPUT = "stream string, pos bigint, txid bigint, resend boolean"
 RESEND_STATE = "seen binary"
 
 SESSION_OUTPUT = "user_id string, start_ms bigint, end_ms bigint, n_events bigint, views bigint"
@@ -51,46 +48,52 @@ def _unpack_seen(blob: bytes) -> pd.DataFrame:
     return pa.ipc.open_stream(blob).read_all().to_pandas()
 
 
-def _resend_step(window_ms: int, memory_ms: int):
+#: How many of a key's newest records say what time it is in the log. Fewer than half with a wrong txid don't matter.
+CLOCK_RECORDS = 99
+
+
+def _resend_step(window_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)[["digest", "pos", "txid"]].drop_duplicates("pos")
+        rows["told"] = -1  # what was said of the record before: nothing, 0 or 1 for a resend
         if state.exists:
             seen = _unpack_seen(state.get[0])
             rows = pd.concat([seen, rows[~rows["pos"].isin(seen["pos"])]], ignore_index=True)
-            new = np.arange(len(rows)) >= len(seen)
-        else:
-            new = np.ones(len(rows), dtype=bool)
-        order = np.lexsort((rows["pos"].to_numpy(), pd.factorize(rows["digest"])[0]))
-        rows, new = rows.iloc[order], new[order]
+        rows = rows.sort_values(["digest", "pos"])
 
         # Largest txid among the records of the same payload at smaller positions.
         same = rows["digest"]
         earlier = rows.groupby(same, sort=False)["txid"].cummax().groupby(same, sort=False).shift()
-        keep = new & ~(earlier >= rows["txid"] - window_ms).to_numpy()
-        state.update((_pack_seen(rows[rows["txid"] > rows["txid"].max() - memory_ms]),))
-        if keep.any():
-            yield pd.DataFrame({"stream": key[0], "pos": rows["pos"][keep], "txid": rows["txid"][keep]})
+        resend = ((earlier >= rows["txid"] - window_ms) | (rows["told"] == 1)).astype(np.int64)
+        changed = rows[resend != rows["told"]]
+        rows["told"] = resend
+        now = rows.nlargest(CLOCK_RECORDS, "pos")["txid"].median()
+        state.update((_pack_seen(rows[rows["txid"] >= now - window_ms]),))
+        if len(changed):
+            told = resend[changed.index] == 1
+            yield pd.DataFrame({"stream": key[0], "pos": changed["pos"], "txid": changed["txid"], "resend": told})
 
     return step
 
 
-def drop_resends(
-    records: DataFrame, window_ms: int = 600_000, memory_ms: int = 86_400_000, buckets: int = 64
-) -> DataFrame:
-    """Records (a stream of ``stream, pos, txid, payload``) that are not
-    resends: a record is a resend when an earlier record of its stream
-    (smaller ``pos``) has a byte-equal payload and a txid of at least its
-    own txid minus ``window_ms``. Txids are epoch milliseconds.
-
-    Copies of a record (rows equal in ``(stream, pos)``) count once, however
-    far apart they arrive. State is keyed by stream and a bucket of the
-    payload's SHA-256 digest, so a hot stream spreads over ``buckets`` keys,
-    and holds 48 bytes for each record of the last ``memory_ms`` before the
-    newest one of the same key. No other stream's progress matters and no
-    record is ever lost: one that arrives later than that is compared with
-    what is still held, so at worst a resend of such age passes."""
-    once = records.dropDuplicates(["stream", "pos"])
-    keyed = once.select(
+def mark_resends(records: DataFrame, window_ms: int = 600_000, buckets: int = 64) -> DataFrame:
+    """Tell for records (a stream of ``stream, pos, txid, payload``) whether they are resends.
+
+    A record is a resend when an earlier record of its stream (smaller
+    ``pos``) has a byte-equal payload and a txid of at least its own txid
+    minus ``window_ms``. Txids are epoch milliseconds.
+
+    Each record gives a row when it is first read. If its original is only read
+    later, a second row corrects the first: a record is a resend if any row
+    says so. That also holds for copies of a record (rows equal in ``(stream,
+    pos)``), however far apart they arrive.
+
+    State is keyed by stream and a bucket of the payload's SHA-256 digest, so a
+    hot stream spreads over ``buckets`` keys. It holds the records of the last
+    ``window_ms`` before the median txid of the key's newest records, so one
+    txid that lies far ahead doesn't empty it. A record that is read after the
+    log has moved on by more than that is compared with what is still held."""
+    keyed = records.select(
         "stream",
         F.pmod(F.xxhash64("payload"), F.lit(buckets)).alias("bucket"),
         "pos",
@@ -98,7 +101,7 @@ def drop_resends(
         F.unhex(F.sha2("payload", 256)).alias("digest"),
     )
     return keyed.groupBy("stream", "bucket").applyInPandasWithState(
-        _resend_step(window_ms, memory_ms), RESEND_OUTPUT, RESEND_STATE, "append", GroupStateTimeout.NoTimeout
+        _resend_step(window_ms), RESEND_OUTPUT, RESEND_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -3,8 +3,9 @@
 The log table is read with the file source: every file present when the
 query starts, then each new file as writers commit it. Progress lives in
 the query's checkpoint, so a restarted query continues after the last
-committed micro-batch. Export copies (rows equal in ``(stream, pos)``) are
-dropped with streaming deduplication on the record key.
+committed micro-batch. Copies of a record in the export (rows equal in
+``(stream, pos)``) come through; :func:`logtide.streaming.once.read_first`
+drops them in the sink.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ def records_stream(ns: Namespace, max_files_per_trigger: int | None = None) -> D
 
 def tail_stream(ns: Namespace, stream: str, from_txid: int = 0, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of ``stream`` whose own txid is at least ``from_txid``, those
-    present at the start and those appended later; each record once."""
+    present at the start and those appended later."""
     recs = records_stream(ns, max_files_per_trigger)
     keep = (F.col("stream") == F.lit(stream)) & (F.col("txid") >= F.lit(from_txid))
-    return recs.where(keep).dropDuplicates(["stream", "pos"])
+    return recs.where(keep)
 
 
 def saved_start_positions(ns: Namespace, reader, at, path: str) -> DataFrame:
@@ -53,4 +54,4 @@ def tail_namespace(
     recs = records_stream(ns, max_files_per_trigger)
     joined = recs.join(starts, "stream", "left" if discover else "inner")
     after = F.col("_start").isNull() | (F.col("pos") > F.col("_start"))
-    return joined.where(after).drop("_start", "_known").dropDuplicates(["stream", "pos"])
+    return joined.where(after).drop("_start", "_known")

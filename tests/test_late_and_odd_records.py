@@ -88,3 +88,33 @@ def test_range_bounds_reach_the_scan(spark, data_root):
     plan = scan_ranges(ns, ranges)._jdf.queryExecution().toString()
     assert "GreaterThan(pos,5)" in plan and "LessThanOrEqual(pos,50)" in plan
     assert scan_ranges(ns, ranges).where(~F.col("pos").between(6, 50)).isEmpty()
+
+
+def test_resends_beside_a_future_txid_and_out_of_order(spark):
+    root = work_dir(spark, "resends")
+    day = 24 * HOUR
+    same, other = event("u1", START), event("u2", START)
+    files = [
+        # The clock of one writer is two days ahead; 20 resends 10 after that.
+        [(10, START, same, "adevents-a"), (11, START + 2 * day, event("u9", START), "adevents-a")],
+        [(20, START + 1000, same, "adevents-a")],
+        # The later copy is read first.
+        [(40, START + 5000, other, "adevents-a")],
+        [(30, START + 4000, other, "adevents-a"), (10, START, same, "adevents-a")],
+        [(50, START + day, same, "adevents-a"), (20, START + 1000, same, "adevents-a")],
+    ]
+    ns = feed(spark, root, files)
+    sj.ad_event_dedup_stream(ns, f"{root}/kept", f"{root}/c", available_now=True, max_files_per_trigger=1)
+    assert sorted(r.pos for r in sj.read_dedup_stream(spark, f"{root}/kept").collect()) == [10, 11, 30, 50]
+
+
+def test_tails_drop_late_copies_without_state_for_each_record(spark):
+    root = work_dir(spark, "copies")
+    rows = [(3 * k, k, b"x", s) for s in ("a", "b") for k in range(3000)]
+    files = [rows[:2500], rows[2000:5000], [rows[7], rows[2999], rows[5999]], rows[4990:] + [(4, 1, b"late", "a")]]
+    ns = feed(spark, root, files)
+    sj.tail_to_table(ns, "a", 0, f"{root}/out", f"{root}/c", available_now=True, max_files_per_trigger=1)
+    got = sorted(r.pos for r in sj.read_tail_table(spark, f"{root}/out").collect())
+    assert got == sorted([4, *(3 * k for k in range(3000))])
+    noted = spark.read.parquet(f"{root}/c_read/keys")
+    assert noted.count() == 3001
