@@ -55,76 +55,82 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
 Plan = list[tuple[int, int, int, int, int]]
 
 
+class LengthSums:
+    """Index of the sums of one, two and three available lengths.
+
+    For each sum it keeps the place of the next combination to try, the one with the longest short pieces first, so that
+    short pieces are left for the end. Lengths only run out, so what has failed once never fits again, and each
+    combination is looked at once.
+    """
+
+    def __init__(self, left: list[int]):
+        self.left = left
+        self.low_of_two = [total // 2 for total in range(len(left))]
+        self.low_of_three = [total // 3 for total in range(len(left))]
+
+    def pair(self, total: int) -> tuple[int, ...] | None:
+        low = self.low_of_two[total]
+        while low and not (self.left[low] and self.left[total - low] > (2 * low == total)):
+            low -= 1
+        self.low_of_two[total] = low
+        return (total - low, low) if low else None
+
+    def find(self, total: int, most: int) -> tuple[int, ...] | None:
+        """Up to ``most`` available lengths, three at most, with the sum ``total``."""
+        if self.left[total]:
+            return (total,)
+        if most > 1 and (found := self.pair(total)):
+            return found
+        if most < 3:
+            return None
+        low = self.low_of_three[total]
+        while low:
+            rest = self.pair(total - low) if self.left[low] else None
+            if rest and all(self.left[length] >= n for length, n in Counter((*rest, low)).items()):
+                break
+            low -= 1
+        self.low_of_three[total] = low
+        return (*rest, low) if low else None
+
+
 def plan_packing(counts: dict[int, int], capacity: int) -> Plan:
     """The plan with the fewest sequences for ``counts`` (pieces per length, 1 to ``capacity``).
 
-    Complements of up to three pieces waste nothing, but may use up the short
-    pieces that best fit needs later. So the plan is also made with complements
-    of fewer pieces; on a tie, more pieces win. See
-    :func:`plan_with_complements` for the rows.
+    Complements of two and three pieces take one sequence each without waste. Where there are few short pieces, they may use
+    up what best fit needs later. So plans with complements of at most two pieces and one piece are made too; of plans
+    that are equally short, the one with the larger complements counts. See :func:`plan_with_complements` for the rows.
     """
-    plans = (plan_with_complements(counts, capacity, most) for most in (3, 2, 1))
-    return min(plans, key=lambda plan: plan[0])[1]
+    return min((plan_with_complements(counts, capacity, most) for most in (3, 2, 1)), key=lambda plan: plan[0])[1]
 
 
-def plan_with_complements(counts: dict[int, int], capacity: int, most_pieces: int) -> tuple[int, Plan]:
-    """Plan sequences with exact complements of at most ``most_pieces`` pieces, then best fit.
+def plan_with_complements(counts: dict[int, int], capacity: int, most: int) -> tuple[int, Plan]:
+    """Fill gaps exactly with up to ``most`` pieces, then place the rest where it fits best.
 
-    Returns their number and rows ``(length, first, each, sequence, offset)``: from number
-    ``first`` of its length on, pieces go ``each`` to a sequence, from
-    ``sequence`` on, the first at ``offset``. A row holds until the next one
-    of its length. Every step uses up a length or a kind of gap, so the
-    number of rows depends on ``capacity`` and not on the number of pieces.
+    From the longest piece on, the gap behind it is filled exactly as often as the counts allow. Returns the number of
+    sequences and rows ``(length, first, each, sequence, offset)``: from number ``first`` of its length on, pieces go
+    ``each`` to a sequence, from ``sequence`` on, the first at ``offset``. A row holds until the next one of its length.
+    Every step uses up a length or a kind of gap, so the number of rows depends on ``capacity`` and not on the number of
+    pieces.
     """
-    left = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    used = np.zeros(capacity + 1, np.int64)
+    left = [counts.get(length, 0) for length in range(capacity + 1)]
+    used = [0] * (capacity + 1)
     rows: list[tuple[int, int, int, int, int]] = []
     sequences = 0
     gaps: dict[int, list[tuple[int, int]]] = {}
+    sums = LengthSums(left)
 
     def place(length: int, each: int, bins: int, sequence: int, offset: int) -> None:
-        rows.append((length, int(used[length]), each, sequence, offset))
+        rows.append((length, used[length], each, sequence, offset))
         used[length] += each * bins
         left[length] -= each * bins
 
-    def complement(gap: int) -> tuple[int, ...] | None:
-        """Up to ``most_pieces`` available lengths with the sum ``gap``, the largest first."""
-        if left[gap] and most_pieces:
-            return (gap,)
-        if most_pieces < 2:
-            return None
-        some, twice = left[: gap + 1] > 0, left[: gap + 1] > 1
-        pairs = np.flatnonzero(some & some[::-1])
-        pairs = pairs[(2 * pairs > gap) | ((2 * pairs == gap) & twice[pairs])]
-        if len(pairs):
-            return int(pairs[-1]), gap - int(pairs[-1])
-        if most_pieces < 3:
-            return None
-        for most in np.flatnonzero(some)[::-1].tolist():
-            rest = gap - most
-            if 3 * most < gap:
-                return None
-            if rest < 2:
-                continue
-            part = some[1:rest]
-            for high in (np.flatnonzero(part & part[::-1]) + 1)[::-1].tolist():
-                low = rest - high
-                if high < low:
-                    break
-                if high <= most and all(left[x] >= n for x, n in Counter((most, high, low)).items()):
-                    return most, high, low
-        return None
-
     for longest in range(capacity, 0, -1):
         while left[longest]:
-            gap = capacity - longest
-            found = complement(gap) if gap else ()
+            found = sums.find(capacity - longest, most) if longest < capacity else ()
             if found is None:
                 break
             need = Counter((longest, *found))
-            bins = min(int(left[length]) // n for length, n in need.items())
+            bins = min(left[length] // n for length, n in need.items())
             if not bins:  # the complement needs the last piece of this length itself
                 break
             offset = 0
@@ -137,13 +143,13 @@ def plan_with_complements(counts: dict[int, int], capacity: int, most_pieces: in
         while left[longest]:
             gap = next((gap for gap in range(longest, capacity + 1) if gaps.get(gap)), None)
             if gap is None:
-                gap, bins = capacity, -(-int(left[longest]) // (capacity // longest))
+                gap, bins = capacity, -(-left[longest] // (capacity // longest))
                 sequence = sequences
                 sequences += bins
             else:
                 sequence, bins = gaps[gap].pop()
-            each = min(gap // longest, int(left[longest]))
-            filled = min(bins, int(left[longest]) // each)
+            each = min(gap // longest, left[longest])
+            filled = min(bins, left[longest] // each)
             place(longest, each, filled, sequence, capacity - gap)
             if gap > each * longest:
                 gaps.setdefault(gap - each * longest, []).append((sequence, filled))

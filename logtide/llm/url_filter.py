@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm.common import PART, ROW, stage_for_numbering
 from logtide.operators.joins import checked_broadcast
+from logtide.session import cut_lineage
 
 ORDER = 3
 SMOOTHING = 4.0
@@ -43,35 +44,33 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def _characters(urls: DataFrame, keep: list[str]) -> DataFrame:
-    """One row for each character of ``url``, with the character and its context as ``g0`` to ``g3``.
+    """One row for each character of ``url``: the character behind the three before it, as ``gram``.
 
     Three marks stand before a URL and one after it.
     """
     marked = F.concat(F.lit("\u0002" * ORDER), F.coalesce("url", F.lit("")), F.lit("\u0003"))
-    at = urls.select(*keep, marked.alias("_text")).withColumn(
-        "_at", F.explode(F.sequence(F.lit(ORDER + 1), F.length("_text")))
-    )
-    grams = [F.substring("_text", F.col("_at") - k, F.lit(k + 1)).alias(f"g{k}") for k in range(ORDER + 1)]
-    return at.select(*keep, *grams)
+    at = urls.select(*keep, marked.alias("_text")).withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_text") - ORDER)))
+    return at.select(*keep, F.substring("_text", F.col("_at"), F.lit(ORDER + 1)).alias("gram"))
 
 
-def learn_characters(urls: DataFrame) -> list[DataFrame]:
-    """For each context length, ``g<k>`` and ``r<k>``: the log-ratio of its last character, accepted to rejected.
+def learn_characters(urls: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Two tables for each context length ``k``.
 
-    ``urls`` has ``url`` and a boolean ``accepted``.
+    ``g<k>, r<k>`` is the log-ratio, accepted to rejected, of a character (the last of ``g<k>``) after its context. For
+    characters that neither model saw there, ``c<k>, b<k>`` is the log-ratio of the weights with which the models fall
+    back to the shorter context. ``urls`` has ``url`` and a boolean ``accepted``.
     """
     characters = _characters(urls.filter(F.col("accepted").isNotNull()), ["accepted"])
-    counts = characters.groupBy("accepted", f"g{ORDER}").count()  # the shorter ones are sums of these
-    models: list[DataFrame] = []
+    counts = characters.groupBy("accepted", "gram").count()  # the shorter ones are sums of these
+    models: list[tuple[DataFrame, DataFrame]] = []
     for k in range(ORDER + 1):
-        gram = F.expr(f"right(g{ORDER}, {k + 1})")
         seen = [F.sum(F.when(F.col("accepted") == side, F.col("count")).otherwise(0)) for side in (True, False)]
-        own = counts.groupBy(gram.alias(f"g{k}")).agg(seen[0].alias("_yes"), seen[1].alias("_no"))
-        context = F.substring(f"g{k}", 1, k).alias("_context")
-        sums = own.groupBy(context).agg(F.sum("_yes").alias("_all_yes"), F.sum("_no").alias("_all_no"))
-        own = own.withColumn("_context", context).join(checked_broadcast(sums), "_context")
+        own = counts.groupBy(F.expr(f"right(gram, {k + 1})").alias(f"g{k}")).agg(seen[0].alias("_yes"), seen[1].alias("_no"))
+        own = own.withColumn(f"c{k}", F.substring(f"g{k}", 1, k))
+        sums = own.groupBy(f"c{k}").agg(F.sum("_yes").alias("_all_yes"), F.sum("_no").alias("_all_no"))
+        own = own.join(checked_broadcast(sums), f"c{k}")
         if k:
-            shorter = models[-1].select(f"g{k - 1}", F.col("_p_yes").alias("_q_yes"), F.col("_p_no").alias("_q_no"))
+            shorter = models[-1][0].select(f"g{k - 1}", F.col("_p_yes").alias("_q_yes"), F.col("_p_no").alias("_q_no"))
             own = own.withColumn(f"g{k - 1}", F.substring(f"g{k}", 2, k)).join(checked_broadcast(shorter), f"g{k - 1}")
         else:
             own = own.withColumns({"_q_yes": F.lit(1 / ALPHABET), "_q_no": F.lit(1 / ALPHABET)})
@@ -80,8 +79,20 @@ def learn_characters(urls: DataFrame) -> list[DataFrame]:
             for side in ("yes", "no")
         }
         own = own.withColumns(chance).withColumn(f"r{k}", F.log("_p_yes") - F.log("_p_no"))
-        models.append(own.select(f"g{k}", f"r{k}", "_p_yes", "_p_no"))
-    return [model.drop("_p_yes", "_p_no") for model in models]
+        fall_back = F.log(F.col("_all_no") + SMOOTHING) - F.log(F.col("_all_yes") + SMOOTHING)
+        models.append((own.select(f"g{k}", f"r{k}", "_p_yes", "_p_no"), sums.select(f"c{k}", fall_back.alias(f"b{k}"))))
+    return [(model.drop("_p_yes", "_p_no"), contexts) for model, contexts in models]
+
+
+def character_ratios(characters: DataFrame, models: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``gram, ratio`` for each different ``gram``: the difference of the two models' log-probabilities of its last character."""
+    grams = characters.select("gram").distinct()
+    ratio = F.lit(0.0)
+    for k, (model, contexts) in enumerate(models):
+        grams = grams.withColumn(f"g{k}", F.expr(f"right(gram, {k + 1})")).withColumn(f"c{k}", F.substring(f"g{k}", 1, k))
+        grams = grams.join(checked_broadcast(model), f"g{k}", "left").join(checked_broadcast(contexts), f"c{k}", "left")
+        ratio = F.coalesce(F.col(f"r{k}"), F.coalesce(f"b{k}", F.lit(0.0)) + ratio)
+    return grams.select("gram", ratio.alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -99,10 +110,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
         parts.select("*", rule.alias("rule"), ruled.alias("ruled")).withColumn("accepted", F.col("ruled") == "allow")
     ).drop(PART)
     rows = _characters(urls, [ROW])
-    for k, model in enumerate(learn_characters(urls)):
-        rows = rows.join(checked_broadcast(model), f"g{k}", "left")
-    ratio = F.coalesce(*(F.col(f"r{k}") for k in reversed(range(ORDER + 1))), F.lit(0.0))
-    scores = rows.groupBy(ROW).agg(F.avg(ratio).alias("score"))
+    ratios = cut_lineage(character_ratios(rows, learn_characters(urls)))
+    scores = rows.join(checked_broadcast(ratios), "gram").groupBy(ROW).agg(F.avg("ratio").alias("score"))
     scored = stage_for_numbering(urls.join(scores, ROW).drop(ROW, "url"))
     means = {row[0]: row[1:] for row in scored.groupBy("accepted").agg(F.avg("score"), F.stddev_pop("score")).collect()}
     threshold = float("-inf")
