@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.plans.queries import HOT_STREAM, TEXT_STREAM, cursor_times, default_reader
+from logtide.plans.queries import TEXT_STREAM, cursor_times, default_reader
 from logtide.session import work_dir
 from logtide.sources.namespace import Namespace
 from logtide.streaming import jobs as sj
