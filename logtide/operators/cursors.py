@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.operators.joins import checked_broadcast
 from logtide.operators.ordered import range_blocks
 from logtide.sources.namespace import Namespace
 
@@ -46,7 +47,7 @@ def records_at_or_below(records: DataFrame, probes: DataFrame, blocks: int | Non
         Window.unboundedPreceding, 0
     )
     counted = keyed.withColumn("_run", F.sum(is_rec).over(inside)).where(F.col("_kind") == 1)
-    return counted.join(F.broadcast(summary), ["stream", "_blk"]).select(
+    return counted.join(checked_broadcast(summary), ["stream", "_blk"]).select(
         "probe_id", "stream", (F.col("_run") + F.col("_off")).cast("bigint").alias("n_at_or_below")
     )
 
