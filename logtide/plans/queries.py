@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import adevents as ad
-from logtide.operators import catch_up, click_model, compaction, json_fields
+from logtide.operators import catch_up, click_model, compaction, json_fields, merging, misread, ownership, traffic, word_scores
 from logtide.operators import cursors as cur
 from logtide.operators import lexicon as lex
 from logtide.operators import records as rec
@@ -400,3 +400,41 @@ def namespace_compaction(spark: SparkSession, tables_dir: str, target_bytes: int
 def ad_event_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit each purchase to the user's latest earlier click in the same campaign."""
     return ad.credited_clicks(_ns(spark, tables_dir))
+
+
+def merge_streams_ordered(spark: SparkSession, tables_dir: str, target: str = "merged-adevents") -> DataFrame:
+    """Merge all ad-event streams into the new stream ``target`` by time of writing."""
+    return merging.merge_streams(_scratch(spark, tables_dir, "merge"), AD_EVENT_PREFIX, target)
+
+
+def ad_ownership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which campaign owned each ad and when, with the events of each period; saved as ``ad_ownership``."""
+    ns = _scratch(spark, tables_dir, "ownership")
+    periods = cut_lineage(ownership.ownership_periods(ns.campaign_ads()))
+    return publish_table(ownership.count_by_period(periods, ad.valid_events(ns)), ns.overlay_path("ad_ownership"))
+
+
+def misread_text_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair payloads whose UTF-8 text was read as ISO-8859-1 before it was appended."""
+    return misread.repair_log(_scratch(spark, tables_dir, "repair"))
+
+
+def invalid_traffic_filter(spark: SparkSession, tables_dir: str, span_ms: int = 60_000, limit: int = 100) -> DataFrame:
+    """Split ad events into ``automated_events``, which lie in a span with more than ``limit`` events of their user, and
+    ``human_events``, and count them by user."""
+    ns = _scratch(spark, tables_dir, "traffic")
+    events = cut_lineage(ad.valid_events(ns))
+    spans = cut_lineage(traffic.busiest_spans(events, span_ms))
+    automated = spans.where(F.col("busiest") > limit).select("user_id", "event_ms")
+    for table, how in (("automated_events", "left_semi"), ("human_events", "left_anti")):
+        events.join(automated, ["user_id", "event_ms"], how).drop("event_ms").write.parquet(ns.overlay_path(table))
+    return traffic.traffic_by_user(spans, limit)
+
+
+def lexicon_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every word of the text streams that the word list lacks; ``lexicon_expanded`` holds old and new words."""
+    ns = _scratch(spark, tables_dir, "word-scores")
+    known = cut_lineage(word_scores.known_scores(ns.lexicon()))
+    learned = word_scores.learn_scores(wd.text_records(ns).select("text"), known)
+    known.unionByName(learned.select("word", "score")).write.parquet(ns.overlay_path("lexicon_expanded"))
+    return learned
