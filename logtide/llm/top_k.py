@@ -2,9 +2,9 @@
 
 The distances of a query and a candidate to the same pivot differ by at most
 their own distance. The largest difference over many pivots so bounds the
-distance from below and the inner product from above. Each task takes its
-candidates in order of that bound and stops where the bound falls below the
-query's k-th best score.
+distance from below and the inner product from above. Queries and candidates
+meet in blocks. Each takes its candidates in order of that bound and stops
+where the bound falls below the query's k-th best score.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.llm.common import PART, ROW, stage_for_numbering
+from logtide.llm.common import ROW, stage_for_numbering
+from logtide.session import cut_lineage
 
 PIVOTS = 24
 SEEDS = 2_048
 QUERY_BLOCK = 16_384
+ROW_BLOCK = 65_536
 ROWS = 2_048
 STEP = 64
 
@@ -35,19 +37,20 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def search_block(
-    rows: np.ndarray, vec_ids: np.ndarray, row_ids: np.ndarray, queries: dict[str, np.ndarray], best: list[list[tuple]], k: int
+    rows: dict[str, np.ndarray], queries: dict[str, np.ndarray], best: list[list[tuple]], k: int
 ) -> int:
     """Merge a block of candidates into each query's ``best``, a list of up to
     ``k`` ``(-score, vec_id, row)`` in order. Returns how many inner products it took."""
-    far = _distances(rows, queries["pivots"])
-    norms = (rows**2).sum(1)
+    vectors, far, row_ids, vec_ids = (rows[name] for name in ("vector", "far", "row", "vec_id"))
+    norms = (vectors**2).sum(1)
+    query_norms = (queries["vector"] ** 2).sum(1)
     taken = 0
-    for at, query in enumerate(queries["rows"]):
+    for at, query in enumerate(queries["vector"]):
         gap = np.abs(far - queries["far"][at]).max(1)
-        sums = norms + queries["norms"][at]
+        sums = norms + query_norms[at]
         bound = (sums - gap**2) / 2 + 1e-9 * sums + 1e-6
         own = best[at]
-        floor = max(queries["floors"][at], -own[-1][0] if len(own) == k else -np.inf)
+        floor = max(queries["floor"][at], -own[-1][0] if len(own) == k else -np.inf)
         open_rows = np.flatnonzero(bound >= floor)
         order = open_rows[np.argsort(-bound[open_rows], kind="stable")]
         for start in range(0, len(order), STEP):
@@ -55,8 +58,8 @@ def search_block(
             if bound[some[0]] < floor:
                 break
             taken += len(some)
-            scores = rows[some] @ query
-            good = np.flatnonzero((scores >= floor) & (row_ids[some] != queries["ids"][at]))
+            scores = vectors[some] @ query
+            good = np.flatnonzero((scores >= floor) & (row_ids[some] != queries["row"][at]))
             if len(good):
                 some = some[good]
                 own.extend(zip((-scores[good]).tolist(), vec_ids[some].tolist(), row_ids[some].tolist()))
@@ -70,71 +73,88 @@ def search_block(
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of every query row with all other rows.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of integers. Inner
-    products must stay below 2**53. Ties go to the smaller ``vec_id``. Rows
-    with an equal ``vec_id`` are different rows. A null vector or one with a
-    null takes no part; vectors are compared with those of the same length.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of integers. The square
+    of a vector's length must stay below 2**53, or the search fails. Ties go to
+    the smaller ``vec_id``. Rows with an equal ``vec_id`` are different rows. A
+    null vector or one with a null takes no part; vectors are compared with
+    those of the same length.
 
-    Queries go to the executors in blocks of about ``QUERY_BLOCK`` rows, each
-    with one pass over the table. Scores among a fixed number of seed rows
-    give every query a floor, so a task returns only rows that may still win.
-    Returns ``query_id, rank, vec_id, score``.
+    Pivot distances are worked out once and kept in a table. Scores among a
+    fixed number of seed rows give every query a floor, so a block returns only
+    rows that may still win. Returns ``query_id, rank, vec_id, score``.
     """
-    spark = vectors.sparkSession
     whole = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
+    asks = F.coalesce(is_query, F.lit(False)).alias("is_query")
     staged = stage_for_numbering(
-        vectors.filter(whole & F.col("vec_id").isNotNull()).select(
-            "vec_id", "vector", F.size("vector").alias("size"), is_query.alias("is_query")
-        )
+        vectors.filter(whole & F.col("vec_id").isNotNull()).select("vec_id", "vector", F.size("vector").alias("size"), asks)
     )
-    parts = []
-    sizes = staged.filter("is_query and size > 0").groupBy("size").count().collect()
-    for size, count in sizes:
-        same = staged.filter(F.col("size") == size)
-        seeds = same.orderBy(F.xxhash64(ROW)).limit(SEEDS).select("vector", ROW).toArrow().combine_chunks()
-        seed_rows, seed_ids = _matrix(seeds["vector"].combine_chunks()), seeds[ROW].to_numpy()
-        blocks = -(-count // QUERY_BLOCK)
-        for block in range(blocks):
-            chosen = same.filter(F.col("is_query") & (F.pmod(F.xxhash64(ROW), F.lit(blocks)) == block))
-            table = chosen.select("vector", ROW).toArrow().combine_chunks()
-            if not len(table):
-                continue
-            rows, ids = _matrix(table["vector"].combine_chunks()), table[ROW].to_numpy()
-            known = rows @ seed_rows.T
-            known[ids[:, None] == seed_ids] = -np.inf
-            floors = np.sort(known, 1)[:, -k] if len(seed_rows) > k else np.full(len(rows), -np.inf)
-            pivots = seed_rows[:PIVOTS]
-            queries = {
-                "rows": rows, "ids": ids, "floors": floors, "pivots": pivots,
-                "far": _distances(rows, pivots), "norms": (rows**2).sum(1),
-            }
-            parts.append(same.select("vec_id", "vector", ROW).mapInArrow(_searcher(spark, queries, k), FOUND))
-    if not parts:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionAll(part)
+    counts = staged.filter("size > 0").groupBy("size").agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries"))
+    found = vectors.sparkSession.createDataFrame([], FOUND)
+    for size, rows, queries in counts.filter("queries > 0").collect():
+        found = found.unionAll(_search(staged.filter(F.col("size") == size), rows, queries, k))
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "found_row")
     best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    names = staged.filter("is_query").select(F.col("vec_id").alias("query_id"), F.col(ROW).alias("query_row")).drop(PART)
+    names = staged.filter("is_query").select(F.col("vec_id").alias("query_id"), F.col(ROW).alias("query_row"))
     return best.join(names, "query_row").select("query_id", "rank", "vec_id", "score")
 
 
 FOUND = "query_row long, vec_id long, found_row long, score long"
+DESCRIBED = "row long, vec_id long, is_query boolean, vector array<long>, far array<double>, floor double"
 
 
-def _searcher(spark, queries: dict[str, np.ndarray], k: int):
-    shared = spark.sparkContext.broadcast(queries)
+def _describe(same: DataFrame, k: int) -> DataFrame:
+    """The table of pivot distances, with the least score that can be among each query's best."""
+    seeds = same.orderBy(F.xxhash64(ROW)).limit(SEEDS).select("vector", ROW).toArrow().combine_chunks()
+    shared = same.sparkSession.sparkContext.broadcast((_matrix(seeds["vector"].combine_chunks()), seeds[ROW].to_numpy()))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        best: list[list[tuple]] = [[] for _ in own["ids"]]
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed_rows, seed_ids = shared.value
         for batch in (whole.slice(start, ROWS) for whole in batches for start in range(0, whole.num_rows, ROWS)):
-            ids, row_ids = batch.column("vec_id").to_numpy(), batch.column(ROW).to_numpy()
-            search_block(_matrix(batch.column("vector")), ids, row_ids, own, best, k)
-        rows = [(query, vec, row, int(-score)) for query, top in zip(own["ids"].tolist(), best) for score, vec, row in top]
-        if rows:
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-            yield pa.RecordBatch.from_arrays(columns, ["query_row", "vec_id", "found_row", "score"])
-
-    return search
+            rows, ids = _matrix(batch.column("vector")), batch.column("row").to_numpy()
+            if (rows**2).sum(1).max() >= 2**53:
+                raise ValueError("vectors are too long for exact inner products")
+            asks = np.flatnonzero(batch.column("is_query").to_numpy(zero_copy_only=False))
+            floors = np.full(len(rows), -np.inf)
+            if len(seed_rows) > k and len(asks):
+                known = rows[asks] @ seed_rows.T
+                known[ids[asks][:, None] == seed_ids] = -np.inf
+                floors[asks] = np.partition(known, -k, 1)[:, -k]
+            far = pa.array(list(_distances(rows, seed_rows[:PIVOTS])), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, far, pa.array(floors)], [*batch.schema.names, "far", "floor"])
+
+    return same.select(F.col(ROW).alias("row"), "vec_id", "is_query", "vector").mapInArrow(describe, DESCRIBED)
+
+
+def _search(same: DataFrame, rows: int, queries: int, k: int) -> DataFrame:
+    """Each query's best rows in every block of rows. ``rows`` and ``queries`` count those of ``same``."""
+    table = cut_lineage(_describe(same, k))
+    tasks = 3 * same.sparkSession.sparkContext.defaultParallelism
+    row_blocks = max(-(-rows // ROW_BLOCK), min(tasks, -(-rows // ROWS)))
+    query_blocks = -(-queries // QUERY_BLOCK)
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        df = df.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(blocks)))
+        return df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>"))).groupBy("query_block", "row_block")
+
+    def columns(table: pa.Table) -> dict[str, np.ndarray]:
+        table = table.combine_chunks()
+        arrays = {name: _matrix(table[name].combine_chunks()) for name in ("vector", "far")}
+        return arrays | {name: table[name].to_numpy() for name in ("row", "vec_id", "floor")}
+
+    def search(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        best: list[list[tuple]] = [[] for _ in range(len(asking))]
+        if len(asking) and len(asked):
+            wanted = columns(asking)
+            for start in range(0, len(asked), ROWS):
+                search_block(columns(asked.slice(start, ROWS)), wanted, best, k)
+            names = wanted["row"].tolist()
+        else:
+            names = []
+        rows = [(query, vec, row, int(-score)) for query, top in zip(names, best) for score, vec, row in top]
+        found = zip(*rows) if rows else [[]] * 4
+        return pa.table([pa.array(column, pa.int64()) for column in found], ["query_row", "vec_id", "found_row", "score"])
+
+    asking = dealt(table.filter("is_query"), "query_block", query_blocks, "row_block", row_blocks)
+    asked = dealt(table, "row_block", row_blocks, "query_block", query_blocks)
+    return asking.cogroup(asked).applyInArrow(search, FOUND)
