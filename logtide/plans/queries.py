@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import adevents as ad
-from logtide.operators import catch_up, click_model, compaction, json_fields, merging, misread, ownership, traffic, word_scores
+from logtide.operators import catch_up, click_model, compaction, delivery, json_fields, merging, misread, ownership, traffic, word_scores
 from logtide.operators import cursors as cur
 from logtide.operators import lexicon as lex
 from logtide.operators import records as rec
@@ -438,3 +438,15 @@ def lexicon_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned = word_scores.learn_scores(wd.text_records(ns).select("text"), known)
     known.unionByName(learned.select("word", "score")).write.parquet(ns.overlay_path("lexicon_expanded"))
     return learned
+
+
+def upload_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each uploaded file are in the log, and where; ``undelivered_lines`` holds the rest for the next copy."""
+    ns = _scratch(spark, tables_dir, "delivery")
+    lines = cut_lineage(upl.upload_lines(ns.uploads()).select("file_id", "line_no", "line"))
+    found = cut_lineage(delivery.delivered_lines(ns, lines))
+    left = lines.join(found.select("file_id", "delivered"), "file_id", "left").where("line_no >= coalesce(delivered, 0)")
+    left.drop("delivered").write.parquet(ns.overlay_path("undelivered_lines"))
+    sizes = ns.uploads().select("file_id").join(lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")), "file_id", "left")
+    numbers = [F.coalesce(name, F.lit(0)).alias(name) for name in ("lines", "delivered")]
+    return sizes.join(found, "file_id", "left").select("file_id", *numbers, "stream", "first_pos")
