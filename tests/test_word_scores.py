@@ -6,9 +6,11 @@ import collections
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import brute
+from logtide.operators import word_scores
 from logtide.operators.word_scores import learn_scores
 from logtide.plans import queries as q
 
@@ -54,6 +56,22 @@ def test_without_words_or_scores(spark):
     assert learn_scores(records.limit(0), none).count() == 0
 
 
+def test_a_block_moves_one_score_for_each_word(monkeypatch):
+    texts = [["a", "b", "a"], ["b"], ["c", "a"]]
+    batch = pa.RecordBatch.from_pydict({"copies": pa.array([1, 5, 2], pa.int64()), "words": texts})
+    monkeypatch.setattr(word_scores, "BLOCK_BYTES", 1)
+    assert len(list(word_scores._pack([batch, batch]))) == 2
+    monkeypatch.undo()
+    (block,) = word_scores._pack([batch] * 1000)
+    words = block.column("words")[0].as_py()
+    assert sorted(words) == ["a", "b", "c"]
+    value = {"a": 3.0, "b": 0.0, "c": 1.0}
+    codes = [2, 0, 1]
+    scores = pa.table({"id": [10 + code for code in codes], "code": codes, "value": [value[words[code]] for code in codes]})
+    got = word_scores._spread(pa.Table.from_batches([block]), scores).to_pylist()
+    assert {words[row["id"] - 10]: (row["n"], row["spread"]) for row in got} == {"a": (4000, 8000.0), "b": (6000, 2000.0), "c": (2000, 4000.0)}
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_text_streams(spark, data_root, tables):
     tables_dir = os.path.join(data_root, tables)
