@@ -9,6 +9,7 @@ import random
 import pytest
 
 import brute
+from logtide.operators import delivery
 from logtide.operators.delivery import delivered_lines
 from logtide.plans import jobs
 from logtide.plans import queries as q
@@ -49,6 +50,24 @@ def test_made_up_files(spark):
     assert got == {file_id: found for file_id, found in plain(files, records).items() if found[0]}
 
 
+def test_records_that_no_file_holds_are_not_kept(spark, monkeypatch):
+    root = work_dir(spark, "delivery-test")
+    own = [f"line {k}" for k in range(40)]
+    rows = [(k, 0, text.encode(), "s") for k, text in enumerate([f"other {k}" for k in range(2000)] + own)]
+    spark.createDataFrame(rows, "pos long, txid long, payload binary, stream string").write.parquet(f"{root}/log_records")
+    lines = spark.createDataFrame([(1, k, line) for k, line in enumerate(own)], "file_id long, line_no long, line string")
+    kept, stage = [], delivery.cut_lineage
+
+    def counted(df):
+        df = stage(df)
+        kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(delivery, "cut_lineage", counted)
+    assert list(map(tuple, delivered_lines(Namespace.open(spark, root), lines).collect())) == [(1, 40, "s", 2000)]
+    assert sum(kept) < 1000
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_whole_tables(spark, data_root, tables):
     tables_dir = os.path.join(data_root, tables)
