@@ -7,9 +7,11 @@ import json
 
 import pytest
 
+from logtide.operators import adevents as ad
 from logtide.plans import queries as q
 from logtide.plans import streaming_queries as sq
 from logtide.session import work_dir
+from logtide.sources.namespace import Namespace
 
 START = 1_772_409_600_000
 TIMES = {"u1": START, "u2": 9_223_372_036_854_775_807, "u3": 10**24, "u4": 253_402_300_799_999, "u5": 253_402_300_800_000}
@@ -47,3 +49,15 @@ def test_no_query_fails_on_them(spark, tables_dir):
     assert {r["views"] for r in sq.campaign_window_counts(spark, tables_dir).collect()} == {1}
     assert {r["n_events"] for r in sq.active_users_per_minute_approx(spark, tables_dir).collect()} == {3}
     assert {(r["user_id"], r["n_events"]) for r in sq.user_sessions(spark, tables_dir).collect()} == {("u1", 3), ("u4", 3)}
+
+
+def test_clicks_are_put_in_order_without_parsing_them_again(spark, data_root, monkeypatch):
+    plans, ordered = [], ad.with_last_before
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return ordered(df, *rest)
+
+    monkeypatch.setattr(ad, "with_last_before", noted)
+    assert ad.credited_clicks(Namespace.open(spark, f"{data_root}/sf0.001")).count()
+    assert len(plans) == 1 and "payload" not in plans[0]
