@@ -83,8 +83,9 @@ def scan_ranges(ns: Namespace, ranges: DataFrame) -> DataFrame:
     recs = ns.records().where(range_bounds(small))
     joined = recs.join(small, "stream")
     keep = (F.col("from_pos").isNull() | (F.col("pos") > F.col("from_pos"))) & (F.col("pos") <= F.col("until_pos"))
-    # Copies collapse after the range filter, so only records in range shuffle.
-    return joined.where(keep).select("stream", "pos", "txid", "payload").distinct()
+    # Copies collapse after the range filter, so only records in range shuffle. They do so behind the shuffle: a task that
+    # reads a large part of a file would otherwise hold all its payloads to look for copies.
+    return joined.where(keep).select("stream", "pos", "txid", "payload").repartition("stream", "pos").distinct()
 
 
 def describe_records(ns: Namespace) -> DataFrame:

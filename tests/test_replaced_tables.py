@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logtide.operators import catch_up as cu
 from logtide.operators.compaction import compact_log
 from logtide.operators.erasure import erase_users
+from logtide.operators.records import scan_ranges
 from logtide.operators.retention import trim_log
 from logtide.plans import jobs
 from logtide.session import work_dir
@@ -134,6 +135,16 @@ def test_erasure_finds_ids_anywhere(spark):
         erase_users(ns, spark.createDataFrame([("bob",)], "user_id string"))
 
 
+def test_new_records_are_compared_behind_the_shuffle(spark):
+    ns = namespace(spark, [(pos, pos, b"x", "a") for pos in (1, 2, 2, 3)])
+    ranges = spark.createDataFrame([("a", 1, 3)], "stream string, from_pos bigint, until_pos bigint")
+    new = scan_ranges(ns, ranges)
+    assert sorted(row.pos for row in new.collect()) == [2, 3]
+    plan = new._jdf.queryExecution().sparkPlan().toString() + new._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("== Initial Plan ==")[-1].rpartition("Exchange hashpartitioning(stream")[2]
+    assert before_shuffle and "HashAggregate" not in before_shuffle
+
+
 def test_catch_up_survives_a_stop_between_landing_and_saving(spark, monkeypatch):
     ns = namespace(spark, [(pos, pos, b"x" * pos, s) for s in ("a", "b") for pos in range(1, 6)] + [(2, 2, b"xx", "a")])
     spark.sql("SELECT 'empty' AS stream, current_timestamp() AS created_at").write.parquet(f"{ns.root}/log_streams")
