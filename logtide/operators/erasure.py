@@ -33,7 +33,7 @@ def erase_users(ns: Namespace, users: DataFrame) -> DataFrame:
     payload bytes; a second run gives zeros. The other records keep position, txid and payload. A run that fails leaves
     the old log. The old files, which still hold the erased records, are the ``retired_paths`` of the namespace: its owner
     has to delete them to complete the erasure."""
-    ids = users.select(F.lower("user_id").alias("user_id")).distinct()
+    ids = cut_lineage(users.select(F.lower("user_id").alias("user_id")).distinct())  # asked for three times
     if not ids.where(~F.coalesce(F.col("user_id").rlike(f"^{ID_SHAPED}.{{36}}$"), F.lit(False))).isEmpty():
         raise ValueError("every user id must be UUID text")
     found = cut_lineage(mentions(ns, ids))

@@ -135,6 +135,20 @@ def test_erasure_finds_ids_anywhere(spark):
         erase_users(ns, spark.createDataFrame([("bob",)], "user_id string"))
 
 
+def test_the_users_to_erase_are_worked_out_once(spark):
+    ns = namespace(spark, [(1, 1, USERS[0].encode(), "s"), (2, 2, b"nobody", "s")])
+    asked = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def user(number):
+        asked.add(1)
+        return USERS[number]
+
+    users = spark.range(5).select(user(F.col("id").cast("int")).alias("user_id"))
+    assert sorted(row.records for row in erase_users(ns, users).collect()) == [0, 0, 0, 0, 1]
+    assert asked.value == 5
+
+
 def test_new_records_are_compared_behind_the_shuffle(spark):
     ns = namespace(spark, [(pos, pos, b"x", "a") for pos in (1, 2, 2, 3)])
     ranges = spark.createDataFrame([("a", 1, 3)], "stream string, from_pos bigint, until_pos bigint")
