@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,9 @@ from logtide.streaming.tails import records_stream, saved_start_positions, tail_
 
 DEFAULT_INTERVAL = "2 seconds"
 
+# Up to this many records are counted in one task, because a shuffle would take longer than the counting.
+ONE_TASK_RECORDS = 100_000
+
 
 def _trigger(writer, interval: str | None, available_now: bool):
     if available_now:
@@ -166,6 +169,20 @@ def read_namespace_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- word counts
+def _write_and_print(counts: DataFrame, path: str, shown: int = 10) -> None:
+    """Write a batch's word counts and print the first ``shown`` of them, the most frequent words first.
+
+    A small micro-batch spends most of its time on starting jobs, so the job that writes the counts also notes the first
+    rows of each of its partitions."""
+    # The lower 33 bits of the id number the rows of a partition.
+    ordered = counts.sortWithinPartitions(F.desc("n"), "word").withColumn("_row", F.monotonically_increasing_id() % (1 << 33))
+    noted = Observation()
+    first = F.collect_list(F.when(F.col("_row") < shown, F.struct("batch_no", "word", "n")))
+    ordered.observe(noted, first.alias("first")).drop("_row").write.mode("overwrite").parquet(path)
+    for row in sorted(noted.get["first"], key=lambda row: (-row["n"], row["word"]))[:shown]:
+        print(f"batch {row['batch_no']}: ({row['word']},{row['n']})")
+
+
 def stream_word_count(
     ns: Namespace,
     stream: str,
@@ -184,16 +201,17 @@ def stream_word_count(
     Each micro-batch reads at most that many records (:func:`tail_capped`).
     Counts are per batch, never cumulative."""
 
+    cap = partitions * records_per_partition
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        path = _batch_dir(out, batch_id)
         texts = batch.select("batch_no", decode_utf8("payload").alias("text"))
-        count_words(texts, ["batch_no"]).write.mode("overwrite").parquet(path)
+        counts = count_words(texts.coalesce(1) if cap <= ONE_TASK_RECORDS else texts, ["batch_no"])
         if echo:
-            counts = ns.spark.read.parquet(path)
-            for row in counts.orderBy(F.desc("n"), "word").limit(10).collect():
-                print(f"batch {row['batch_no']}: ({row['word']},{row['n']})")
+            _write_and_print(counts, _batch_dir(out, batch_id))
+        else:
+            counts.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
-    return _follow_capped(ns, stream, from_txid, partitions * records_per_partition, sink, checkpoint, interval, available_now)
+    return _follow_capped(ns, stream, from_txid, cap, sink, checkpoint, interval, available_now)
 
 
 def read_stream_word_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -72,6 +72,27 @@ def test_stream_word_count_goes_on_with_new_records_and_leaves_nothing_behind(sp
     assert got == collections.Counter((k // 10, word) for k, text in enumerate(texts) for word in text.split(" "))
 
 
+@pytest.mark.parametrize("one_task", [True, False])
+def test_each_batch_prints_its_first_pairs_in_the_job_that_counts(spark, tmp_path, monkeypatch, capsys, one_task):
+    if not one_task:
+        monkeypatch.setattr(sj, "ONE_TASK_RECORDS", 0)
+    # Made up for the test; the last batch holds no word at all.
+    texts = [" ".join(f"w{j:02}" for j in range(12) for _ in range(1 + (j + k) % 3)) for k in range(20)] + ["  "] * 3
+    ns = Namespace.open(spark, str(tmp_path / "log"))
+    rows = [(k, k, text.encode(), "s") for k, text in enumerate(texts)]
+    spark.createDataFrame(rows, "pos long, txid long, payload binary, stream string").write.parquet(f"{ns.root}/log_records")
+    capsys.readouterr()
+    out = str(tmp_path / "out")
+    query = sj.stream_word_count(ns, "s", 0, 2, 5, out, str(tmp_path / "ckpt"), available_now=True, echo=True)
+    want = [collections.Counter(word for text in texts[at : at + 10] for word in text.split()) for at in (0, 10)]
+    firsts = [(no, pair) for no, n in enumerate(want) for pair in sorted(n.items(), key=lambda pair: (-pair[1], pair[0]))[:10]]
+    assert capsys.readouterr().out.splitlines() == [f"batch {no}: ({word},{n})" for no, (word, n) in firsts]
+    got = {(r.batch_no, r.word): r.n for r in sj.read_stream_word_counts(spark, out).collect()}
+    assert got == {(no, word): n for no, counts in enumerate(want) for word, n in counts.items()}
+    if one_task:
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
+
+
 def _reader_and_time(tables_dir):
     cursors = [c for c in brute.table(tables_dir, "reader_cursors") if c["reader"] is not None and c["saved_at"] is not None]
     reader = min(c["reader"] for c in cursors)
