stream_endpoints: keep the filter of position ranges short

Symptom: CPU time of stream_endpoints grows faster than the log, because every further stream makes every row dearer.
Evidence: The scan for the newest payloads tests each row against up to 200 ranges, one for each stream. From about 50 streams on, the generated loop is longer than the JVM compiles, and it is interpreted.
Fix: The filter has at most 16 ranges, which neighbouring streams share, and none for streams without new records. The join behind it still checks each stream's own range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 514 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.00 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2746 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 5.99 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 563 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.00 GB, longest task 39 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -54,12 +54,14 @@ def ranges_between(cursors: DataFrame, reader: str, start, end) -> DataFrame:
     return hi.where(F.col("until_pos").isNotNull()).join(lo, "stream", "left")
 
 
-def range_bounds(ranges: DataFrame, groups: int = 200) -> Column:
+def range_bounds(ranges: DataFrame, groups: int = 16) -> Column:
     """A filter that lets the Parquet scan skip what no range needs.
 
-    Each stream has bounds of its own, as long as there are no more than ``groups`` streams. Of more, neighbours by name
-    share the outermost bounds, so the filter stays short."""
-    numbered = ranges.withColumn("_group", F.ntile(groups).over(Window.orderBy("stream")))
+    Each stream with something to read has bounds of its own, as long as there are no more than ``groups`` such streams. Of
+    more, neighbours by name share the outermost bounds. The filter is also evaluated for every row that the scan doesn't
+    skip, and the JVM leaves a loop with more than 8,000 bytes of code uncompiled, so it has to stay short."""
+    filled = ranges.where(F.col("from_pos").isNull() | (F.col("from_pos") < F.col("until_pos")))
+    numbered = filled.withColumn("_group", F.ntile(groups).over(Window.orderBy("stream")))
     bounds = numbered.groupBy("_group").agg(
         F.min("stream").alias("first"),
         F.max("stream").alias("last"),

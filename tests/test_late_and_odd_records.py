@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from logtide.functions.adevents import parse_ad_events
-from logtide.operators.records import scan_ranges
+from logtide.operators.records import range_bounds, scan_ranges
 from logtide.operators.words import distinct_words_approx
 from logtide.sinks.log import append_records
 from logtide.session import work_dir
@@ -90,6 +90,27 @@ def test_range_bounds_reach_the_scan(spark, data_root):
     assert scan_ranges(ns, ranges).where(~F.col("pos").between(6, 50)).isEmpty()
 
 
+def test_bounds_of_many_streams_stay_short_enough_to_compile(spark):
+    streams = [f"s{k:03d}" for k in range(150)]
+    rows = [(pos, pos, b"x", s) for s in streams for pos in range(4)]
+    ns = feed(spark, work_dir(spark, "many-ranges"), [rows + rows[:9]])
+    # From the start, between two positions, nothing new, set back behind its end, and no end.
+    kinds = [(None, 1), (1, 3), (3, 3), (3, 1), (None, None)]
+    ranges = [(s, *kinds[k % 5]) for k, s in enumerate(streams)]
+    ranges = spark.createDataFrame(ranges, "stream string, from_pos bigint, until_pos bigint")
+    want = [(s, pos) for k, s in enumerate(streams) for pos in {0: (0, 1), 1: (2, 3)}.get(k % 5, ())]
+    assert sorted((r.stream, r.pos) for r in scan_ranges(ns, ranges).collect()) == want
+    code = ns.records().where(range_bounds(ranges))._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < code.apply(0)._3().maxMethodCodeSize() < 8000
+
+
+def test_streams_without_new_records_do_not_widen_the_bounds(spark):
+    ranges = [("a", 5, 5), ("b", 70, 90), ("c", 200, 100)]
+    ranges = spark.createDataFrame(ranges, "stream string, from_pos bigint, until_pos bigint")
+    records = spark.createDataFrame([(pos, s) for s in "abc" for pos in (6, 80, 150)], "pos bigint, stream string")
+    assert [tuple(r) for r in records.where(range_bounds(ranges, groups=1)).collect()] == [(80, "b")]
+
+
 def test_resends_beside_a_future_txid_and_out_of_order(spark):
     root = work_dir(spark, "resends")
     day = 24 * HOUR
