stream_endpoints: aggregate the positions once

Symptom: stream_endpoints reads the whole log three times for one row per stream.
Evidence: The plan aggregates first and last positions once to find the newest records, and again to join their payloads to the positions.
Fix: The positions, a row for each stream, are kept and used for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 514 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.00 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2746 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 5.99 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 563 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.00 GB, longest task 39 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.operators.joins import checked_broadcast
 from logtide.operators.ordered import with_previous
 from logtide.operators.records import scan_ranges
 from logtide.schema import EPOCH_MS_PREFIXES
@@ -42,9 +43,10 @@ def stream_stats(ns: Namespace) -> DataFrame:
 def stream_endpoints(ns: Namespace) -> DataFrame:
     """Per stream: first and last position and the payload at the last one;
     ``last_pos`` is -1 for a stream without records. Two snapshots of this
-    table bound an incremental read. The positions are aggregated alone, and
-    then one payload per stream is fetched."""
+    table bound an incremental read. The positions are aggregated alone and
+    once, and then one payload per stream is fetched."""
     ends = ns.records().groupBy("stream").agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
+    ends = checked_broadcast(ends)
     last = F.col("last_pos")
     newest = scan_ranges(ns, ends.select("stream", (last - 1).alias("from_pos"), last.alias("until_pos")))
     agg = ends.join(newest.select("stream", F.col("payload").alias("last_payload")), "stream")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.adevents import parse_ad_events
 from logtide.operators.records import range_bounds, scan_ranges
+from logtide.operators.stats import stream_endpoints
 from logtide.operators.words import distinct_words_approx
 from logtide.sinks.log import append_records
 from logtide.session import work_dir
@@ -111,6 +112,19 @@ def test_streams_without_new_records_do_not_widen_the_bounds(spark):
     assert [tuple(r) for r in records.where(range_bounds(ranges, groups=1)).collect()] == [(80, "b")]
 
 
+def test_endpoints_aggregate_the_log_once(spark):
+    root = work_dir(spark, "endpoints")
+    spark.createDataFrame([("b", None), ("none", None)], "stream string, created_at timestamp").write.parquet(f"{root}/log_streams")
+    ns = feed(spark, root, [[(5, 1, b"new", "a"), (2, 7, b"old", "a"), (5, 1, b"new", "a")], [(0, 3, b"", "b"), (4, 4, b"x", "")]])
+    ends = stream_endpoints(ns)
+    want = [("", 4, 4, b"x"), ("a", 2, 5, b"new"), ("b", 0, 0, b""), ("none", None, -1, None)]
+    assert sorted((r.stream, r.first_pos, r.last_pos, r.last_payload and bytes(r.last_payload)) for r in ends.collect()) == want
+    # Beside the kept positions, the log is only read for the newest payloads.
+    leaves = ends._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [leaves.apply(k).toString() for k in range(leaves.size())]
+    assert len([leaf for leaf in leaves if leaf.startswith("Relation [pos")]) == 1
+
+
 def test_resends_beside_a_future_txid_and_out_of_order(spark):
     root = work_dir(spark, "resends")
     day = 24 * HOUR
