reader_catch_up_job: find streams and their ends in one pass

Symptom: reader_catch_up_job reads the whole log twice before it looks for new records.
Evidence: The plan scans the log once for the names of its streams and once more for their last positions.
Fix: One aggregate gives both. Registered streams join it as rows without a position.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 332 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3086 -> 1045 s, shuffle 11.65 -> 11.65 GB, spill 0.00 -> 0.00 GB, read 15.18 -> 15.18 GB, longest task 67 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 642 -> 313 s, shuffle 1.78 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -23,11 +23,12 @@ def next_ranges(ns: Namespace, reader: str) -> DataFrame:
     """Per stream of the namespace ``from_pos``, the reader's latest cursor, and ``until_pos``, the end of the stream now.
 
     ``saved_at`` is the time of that cursor. A cursor beyond the end of its stream stays where it is."""
-    names = ns.registry().select("stream").union(ns.records().select("stream")).distinct()
+    registered = ns.registry().select("stream", F.lit(None).cast("bigint").alias("pos"))
+    end = F.max(F.when(F.col("stream").isNotNull(), F.col("pos"))).alias("end")  # no name, no end
+    ends = ns.records().select("stream", "pos").union(registered).groupBy("stream").agg(end)
     cursors = latest_cursors(ns.cursors().where(F.col("reader") == reader))
     cursors = cursors.select("stream", F.col("last_pos").alias("from_pos"), "saved_at")
-    ends = ns.records().groupBy("stream").agg(F.max("pos").alias("end"))
-    joined = names.join(cursors, "stream", "left").join(ends, "stream", "left")
+    joined = ends.join(cursors, "stream", "left")
     return joined.select("stream", "from_pos", F.greatest("from_pos", "end").alias("until_pos"), "saved_at")
 
 

@@ -159,6 +159,19 @@ def test_new_records_are_compared_behind_the_shuffle(spark):
     assert before_shuffle and "HashAggregate" not in before_shuffle
 
 
+def test_next_ranges_find_names_and_ends_in_one_pass(spark):
+    ns = namespace(spark, [(4, 4, b"x", "a"), (4, 4, b"x", "a"), (9, 9, b"x", "a"), (7, 7, b"x", "b"), (8, 8, b"x", None)])
+    registered = spark.createDataFrame([("a", None), ("empty", None)], "stream string, created_at timestamp")
+    registered.write.parquet(f"{ns.root}/log_streams")
+    saved = spark.createDataFrame([("r", "a", 5), ("r", "b", 20), ("r", "gone", 3), ("other", "empty", 1)], "reader string, stream string, last_pos bigint")
+    saved.withColumn("saved_at", F.current_timestamp()).write.parquet(f"{ns.root}/reader_cursors")
+    ranges = cu.next_ranges(ns, "r")
+    found = {tuple(row) for row in ranges.select("stream", "from_pos", "until_pos").collect()}
+    assert found == {("a", 5, 9), ("b", 20, 20), ("empty", None, None), (None, None, None)} and ranges.count() == 4
+    leaves = ranges._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert sum(leaves.apply(k).toString().startswith("Relation [pos") for k in range(leaves.size())) == 1
+
+
 def test_catch_up_survives_a_stop_between_landing_and_saving(spark, monkeypatch):
     ns = namespace(spark, [(pos, pos, b"x" * pos, s) for s in ("a", "b") for pos in range(1, 6)] + [(2, 2, b"xx", "a")])
     spark.sql("SELECT 'empty' AS stream, current_timestamp() AS created_at").write.parquet(f"{ns.root}/log_streams")
