@@ -10,6 +10,9 @@ number is never mistaken for a string.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,42 +34,30 @@ LAST_EVENT_MS = 253_402_300_799_999
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
+def _type_of(v: Column, name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
 
+def _field_texts(text: Column, v: Column) -> Column:
+    """Struct of each field's value as text; null unless the record, parsed as ``v``, is a JSON object.
 
-def _verdict(text: Column, v: Column) -> Column:
-    """Struct of the typed fields and the verdict for one record, from its
-    text (null when not UTF-8) and its parsed JSON ``v``."""
+    One pass over the text gives all of them, for much less than taking them out of ``v`` one by one. A number is text here
+    too, so whether a value is a string is left to ``v``."""
     # A JSON text whose first non-blank character is "{" is an object when
     # it parses at all.
-    is_object = F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & v.isNotNull(), F.lit(False))
+    is_object = text.rlike(r"\A[ \t\r\n]*\{") & v.isNotNull()
+    return F.when(is_object, F.from_json(text, ", ".join(f"{name} string" for name in (*STRING_FIELDS, "event_time"))))
+
+
+def _event_number(text: Column, v: Column, event_time: Column) -> Column:
+    """The event time as a number, from its own text and the record's; null when it isn't a whole number."""
     whole = text.rlike(r'"event_time"[ \t\r\n]*:[ \t\r\n]*[0-9]+[ \t\r\n]*[,}]')
-    fields = {
-        name: F.when(is_object & (_type_of(_field(v, name)) == "STRING"), F.variant_get(v, f"$.{name}", "string"))
-        for name in STRING_FIELDS
-    }
-    et_type = _type_of(_field(v, "event_time"))
-    et_text = F.variant_get(v, "$.event_time", "string")
-    digits = (
-        F.when((et_type == "STRING") & et_text.rlike(r"\A[0-9]+\z"), et_text.try_cast("bigint"))
+    et_type = _type_of(v, "event_time")
+    return (
+        F.when((et_type == "STRING") & event_time.rlike(r"\A[0-9]+\z"), event_time.try_cast("bigint"))
         .when(whole & et_type.isin(*_INTEGRAL_TYPES), F.try_variant_get(v, "$.event_time", "bigint"))
         .when(whole & et_type.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.try_variant_get(v, "$.event_time", "bigint"))
     )
-    event_ms = F.when(is_object & digits.between(0, LAST_EVENT_MS), digits)
-    fields_ok = event_ms.isNotNull()
-    for name in REQUIRED_STRING_FIELDS:
-        fields_ok = fields_ok & fields[name].isNotNull()
-    reason = (
-        F.when(text.isNull(), F.lit("bad_utf8"))
-        .when(~is_object, F.lit("bad_json"))
-        .when(~fields_ok, F.lit("missing_field"))
-    )
-    return F.struct(*[c.alias(n) for n, c in fields.items()], event_ms.alias("event_ms"), reason.alias("reason"))
 
 
 def parse_one_value(text: str) -> Column:
@@ -103,19 +94,30 @@ def parse_ad_events(records: DataFrame) -> DataFrame:
     and ``reason``: ``bad_utf8``, ``bad_json`` or ``missing_field``, the
     first failing check, or null when valid.
 
-    Each record is decoded and parsed once, in generated code: the text and
-    the parsed JSON are separate projections (the optimizer keeps them apart
-    because they are used more than once), and the verdict is pinned with
-    :func:`evaluated_here`, so filters on its fields run on the result.
+    Each record is decoded and parsed once: the text, the parsed JSON and
+    what is taken from them are separate projections, pinned with
+    :func:`evaluated_here` where they are expensive, so filters on the
+    fields run on the result. Each projection is also short enough for the
+    JVM to compile.
     """
     text = F.when(is_well_formed_utf8("payload"), decode_utf8("payload"))
+    t, v, texts, number, fields = (F.col(name) for name in ("_t", "_v", "_texts", "_number", "_fields"))
     df = records.withColumn("_t", text).withColumn("_v", evaluated_here(parse_one_value("_t")))
-    df = df.withColumn("_p", evaluated_here(_verdict(F.col("_t"), F.col("_v"))))
+    df = df.withColumn("_texts", evaluated_here(_field_texts(t, v)))
+    df = df.withColumn("_number", evaluated_here(_event_number(t, v, texts["event_time"])))
+    strings = [F.when(_type_of(v, name) == "STRING", texts[name]).alias(name) for name in STRING_FIELDS]
+    event_ms = F.when(number.between(0, LAST_EVENT_MS), number).alias("event_ms")
+    df = df.withColumn("_fields", evaluated_here(F.struct(*strings, event_ms)))
+    complete = reduce(and_, [fields[name].isNotNull() for name in (*REQUIRED_STRING_FIELDS, "event_ms")])
+    reason = (
+        F.when(t.isNull(), F.lit("bad_utf8"))
+        .when(texts.isNull(), F.lit("bad_json"))
+        .when(~complete, F.lit("missing_field"))
+    )
     out = df.select(
         *[c for c in records.columns],
-        *[F.col("_p")[name].alias(name) for name in STRING_FIELDS],
-        F.col("_p")["event_ms"].alias("event_ms"),
-        F.col("_p")["reason"].alias("reason"),
+        *[fields[name].alias(name) for name in (*STRING_FIELDS, "event_ms")],
+        reason.alias("reason"),
     )
     return out.withColumn("valid", F.col("reason").isNull()).withColumn(
         "event_time", F.timestamp_millis(F.col("event_ms"))

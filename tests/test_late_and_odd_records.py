@@ -78,6 +78,33 @@ def test_only_one_json_object_is_an_event(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_fields_of_odd_events_keep_their_types_and_texts(spark):
+    good = json.loads(event("u", START))
+    odd = 'é "\\ \n\t\u0000 \U0001f600'
+    no_event, incomplete = ("bad_json", None, None, None), ("missing_field", None, "1.2.3.4", START)
+    cases = [(text, no_event) for text in ("[]", "5", "", "null", '"{"', json.dumps([good]))]
+    cases += [(json.dumps(good | {"user_id": user}), incomplete) for user in (5, None, ["u"])]
+    cases += [(json.dumps(good | {"user_id": odd}, ensure_ascii=ascii), (None, odd, "1.2.3.4", START)) for ascii in (True, False)]
+    cases += [
+        ("{}", ("missing_field", None, None, None)),
+        (json.dumps(good | {"user_id": ""}), (None, "", "1.2.3.4", START)),
+        (json.dumps({"USER_ID": "v"} | good), (None, "u", "1.2.3.4", START)),
+        (json.dumps(good | {"ip_address": 7, "more": {"user_id": 5, "event_time": "1"}}), (None, "u", None, START)),
+    ]
+    times = {12: 12, "007": 7, 1.5: None, 10**30: None, "9" * 30: None}
+    for time, ms in times.items():
+        cases.append((json.dumps(good | {"event_time": time}), ("missing_field" if ms is None else None, "u", "1.2.3.4", ms)))
+    rows = [(k, 0, text.encode(), "adevents-a") for k, (text, _) in enumerate(cases)]
+    rows += [(97, 0, b"\xff", "adevents-a"), (98, 0, None, "adevents-a")]
+    parsed = parse_ad_events(spark.createDataFrame(rows, SCHEMA))
+    found = {r.pos: (r.reason, r.user_id, r.ip_address, r.event_ms) for r in parsed.collect()}
+    bad_utf8 = ("bad_utf8", None, None, None)
+    assert found == {k: want for k, (_, want) in enumerate(cases)} | {97: bad_utf8, 98: bad_utf8}
+    # The texts of all fields come from one pass; only their types are looked up one by one.
+    plan = parsed.where("valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.user_id, VariantType" in plan and "$.user_id, StringType" not in plan
+
+
 def test_empty_word_counts_as_a_word(spark):
     rows = spark.createDataFrame([("s", " a b")], "stream string, text string")
     assert distinct_words_approx(rows).first()["words_approx"] == 3
